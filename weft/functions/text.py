@@ -47,6 +47,7 @@ def ngrams(word_array: str | Column, n: int) -> Column:
     """Distinct space-joined ``n``-word sequences of a word array.
 
     A sequence shorter than ``n`` is one n-gram of all its words; an empty one has none.
+    Pass a column reference (not a computed expression): the lambda reads it per position.
     """
     w = _c(word_array)
     k = F.size(w)
