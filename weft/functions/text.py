@@ -47,14 +47,20 @@ def ngrams(word_array: str | Column, n: int) -> Column:
     """Distinct space-joined ``n``-word sequences of a word array.
 
     A sequence shorter than ``n`` is one n-gram of all its words; an empty one has none.
-    Pass a column reference (not a computed expression): the lambda reads it per position.
     """
-    w = _c(word_array)
-    k = F.size(w)
-    full = F.transform(F.sequence(F.lit(1), k - n + 1), lambda i: F.array_join(F.slice(w, i, n), " "))
-    return F.array_distinct(
-        F.when(k >= n, full).when(k > 0, F.array(F.array_join(w, " "))).otherwise(F.array().cast("array<string>"))
-    )
+
+    def build(w: Column) -> Column:
+        k = F.size(w)
+        # Built from O(1) element lookups: `slice` copies the whole array on each call,
+        # which would make n-grams of long texts quadratic.
+        full = F.transform(F.sequence(F.lit(1), F.greatest(k - n + 1, F.lit(1))),
+                           lambda i: F.concat_ws(" ", *[F.element_at(w, i + j) for j in range(n)]))
+        return F.array_distinct(
+            F.when(k >= n, full).when(k > 0, F.array(F.array_join(w, " "))).otherwise(F.array().cast("array<string>")))
+
+    # The array is bound as a lambda argument, which Spark evaluates once per row; a
+    # plain column reference could be inlined by the optimizer and recomputed per position.
+    return F.element_at(F.transform(F.array(_c(word_array)), build), 1)
 
 
 def char_count(text: str | Column) -> Column:

@@ -29,9 +29,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
                          .withColumnRenamed("a", "node"))
     for _ in range(max_rounds):
         msgs = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        nxt = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        hop = nxt.alias("x").join(nxt.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
+        nxt = cut_lineage(labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")))
+        jump = nxt.toDF("label", "label_of_label")
+        hop = nxt.join(jump, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
         hop = cut_lineage(hop)
         changed = hop.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = hop

@@ -117,8 +117,8 @@ def _near_pairs(t: DataFrame, threshold: float = NEAR_DUP_JACCARD) -> DataFrame:
     """Pairs of ``t`` (record_id, text) with shingle Jaccard >= threshold, found by MinHash LSH."""
     # Words are materialized as a column first, so the shingle lambda reads an array
     # instead of re-running the word regex for every position.
-    sh = (t.select("record_id", words("text").alias("w"))
-          .select("record_id", shingle_hashes(F.col("w"), SHINGLE_WORDS).alias("sh")).where(F.size("sh") > 0))
+    sh = (t.select("record_id", words("text").alias("w")).where(F.size("w") > 0)
+          .select("record_id", shingle_hashes(F.col("w"), SHINGLE_WORDS).alias("sh")))
     sh = cut_lineage(sh)
     bands = (sh.select("record_id", F.posexplode(band_keys_udf()(F.col("sh"))).alias("band", "key")))
     a, b = bands.alias("a"), bands.alias("b")
