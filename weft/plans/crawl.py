@@ -19,7 +19,7 @@ from weft.operators.calendar import fill_periods
 from weft.operators.graph import pagerank
 from weft.operators.stats import lower_quantile
 from weft.session import cut_lineage
-from weft.sources.tables import read_table, schema_of
+from weft.sources.tables import column_names, read_table
 
 _DAY_US = 86_400_000_000
 # Latency histogram: 20 buckets of 500 ms over [0, 10000), plus underflow (0) and overflow (21).
@@ -33,7 +33,7 @@ HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Order of scheduler event kinds when two events of a URL share a timestamp (later wins).
 KIND_ORDER = ["discovered", "queued", "failed", "fetched", "dropped"]
-FETCH_COLUMNS = [f.name for f in schema_of("web_fetches").fields]
+FETCH_COLUMNS = column_names("web_fetches")
 
 
 def utc_day(ts: str | Column) -> Column:

@@ -59,7 +59,22 @@ SCHEMAS: dict[str, str] = {
 
 
 def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
+    return T.StructType.fromDDL(SCHEMAS[name])
+
+
+def column_names(name: str) -> list[str]:
+    """Top-level column names of a declared table, without a Spark session."""
+    names, depth, start = [], 0, 0
+    ddl = SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
 
 
 def table_path(base: str, name: str) -> str:
