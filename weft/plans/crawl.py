@@ -10,6 +10,10 @@ with a ``max`` over an ordering struct, never by collecting candidates.
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -500,3 +504,61 @@ def frontier_url_state(spark: SparkSession, base: str) -> DataFrame:
         F.max("at").alias("last_at"), F.count(F.lit(1)).alias("n_events"))
     return g.select("canonical_url", F.col("last.k").alias("state"), "discovered_at",
                     F.col("attempts").cast("int"), "last_at", "n_events")
+
+
+# ---------------------------------------------------------------------------------------------
+# Page text
+# ---------------------------------------------------------------------------------------------
+
+# Elements whose content is never main text: code, styling, navigation, page furniture.
+DROP_ELEMENTS = ["script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "iframe"]
+# Containers whose class or id marks advertising or sponsored content.
+AD_MARKERS = ["ad", "ads", "advert", "advertisement", "banner", "sponsor", "sponsored", "promo"]
+# Block-level tags whose boundaries become line breaks in the extracted text.
+BLOCK_TAGS = ["p", "div", "br", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "section", "article", "main",
+              "blockquote", "pre", "ul", "ol", "table"]
+
+
+def _unescape(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
+
+
+def unescape_html(text: Column) -> Column:
+    """HTML character references decoded (named, decimal and hex) by an Arrow-batched pandas UDF."""
+    return F.pandas_udf(_unescape, "string")(text)
+
+
+def html_text(html: Column) -> tuple[Column, Column]:
+    """(title, main text) of an html body with Java regular expressions.
+
+    Dropped elements and ad containers are removed whole (an unclosed one runs to the
+    end of the body); block boundaries become newlines, other tags vanish, entities
+    are decoded, and blank runs collapse. Tolerant of unclosed ``<p>``.
+    """
+    unescape = unescape_html
+    title = F.regexp_extract(html, r"(?is)<title[^>]*>(.*?)</title>", 1)
+    body = F.regexp_replace(html, r"(?is)<head\b.*?</head>", " ")
+    body = F.regexp_replace(body, r"(?s)<!--.*?-->", " ")
+    drop = "|".join(DROP_ELEMENTS)
+    body = F.regexp_replace(body, rf"(?is)<({drop})\b[^>]*>.*?(</\1\s*>|$)", " ")
+    ads = "|".join(AD_MARKERS)
+    body = F.regexp_replace(
+        body, rf"(?is)<(div|section|span|p|ins)\b[^>]*\b(?:class|id)\s*=\s*\"(?:[^\"]*[\s_-])?(?:{ads})(?:[\s_-][^\"]*)?\"[^>]*>"
+              rf".*?</\1\s*>", " ")
+    blocks = "|".join(BLOCK_TAGS)
+    body = F.regexp_replace(body, rf"(?i)</?({blocks})\b[^>]*>", "\n")
+    body = F.regexp_replace(body, r"(?s)<[^>]*>", "")
+    body = unescape(body)
+    body = F.regexp_replace(body, r"[ \t\x0B\f\r ]+", " ")
+    body = F.regexp_replace(body, r" *\n[ \n]*", "\n")
+    text = F.trim(F.regexp_replace(body, r"^\n+|\n+$", ""))
+    t = F.trim(F.regexp_replace(unescape(title), r"(?U)\s+", " "))
+    return F.when(t != "", t), text
+
+
+def page_text_extraction(spark: SparkSession, base: str) -> DataFrame:
+    """Title and clean main text of every current html page, with its word count."""
+    pages = page_snapshot(spark, base).where(F.col("mime_type") == "text/html")
+    title, text = html_text(F.col("html"))
+    out = pages.select("canonical_url", "fetch_id", "host", title.alias("title"), text.alias("text"))
+    return out.withColumn("n_words", F.size(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nd}]+"), 0)))
