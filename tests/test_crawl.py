@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tests.oracle import assert_same
 from weft.functions.urls import canonical_url
 from weft.plans import crawl
 
@@ -41,3 +42,15 @@ def test_page_text_drops_furniture(spark):
 def test_policy_audit_finds_bad_rules(spark):
     got = crawl.policy_interval_audit(spark, sf_dir("sf0.1")).collect()
     assert len(got) > 0 and all(r["inverted"] or r["overlaps"] or r["duplicate_of"] is not None for r in got)
+
+
+SQL_CASES = [
+    (crawl.crawl_daily_report, crawl.CRAWL_DAILY_REPORT_SQL),
+    (crawl.fetch_latency_histogram, crawl.FETCH_LATENCY_HISTOGRAM_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, job, sql, data):
+    assert_same(job(spark, sf_dir(data)), sf_dir(data), sql)

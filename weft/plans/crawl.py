@@ -562,3 +562,29 @@ def page_text_extraction(spark: SparkSession, base: str) -> DataFrame:
     title, text = html_text(F.col("html"))
     out = pages.select("canonical_url", "fetch_id", "host", title.alias("title"), text.alias("text"))
     return out.withColumn("n_words", F.size(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nd}]+"), 0)))
+
+
+# Reference SQL (DuckDB) for the fetch reports.
+CRAWL_DAILY_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM web_fetches WHERE host IS NOT NULL AND fetched_at IS NOT NULL)
+SELECT host, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS n_fetches,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS n_ok,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS n_redirect,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_client_error,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_server_error,
+       count(*) FILTER (WHERE status IS NULL) AS n_timeout,
+       count(*) FILTER (WHERE status IS NOT NULL AND status NOT BETWEEN 200 AND 599) AS n_other,
+       CAST(sum(fetch_ms) AS BIGINT) AS total_ms
+FROM f GROUP BY ALL
+"""
+
+FETCH_LATENCY_HISTOGRAM_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) fetch_ms FROM web_fetches),
+b AS (SELECT CASE WHEN fetch_ms < 0 THEN 0 WHEN fetch_ms >= 10000 THEN 21
+                  ELSE CAST(floor(fetch_ms / 500) AS INT) + 1 END AS bucket FROM f),
+g AS (SELECT CAST(range AS INT) AS bucket FROM range(0, 22))
+SELECT g.bucket, CASE WHEN g.bucket > 0 THEN CAST((g.bucket - 1) * 500 AS INT) END AS lo,
+       CASE WHEN g.bucket <= 20 THEN CAST(g.bucket * 500 AS INT) END AS hi,
+       count(b.bucket) AS n
+FROM g LEFT JOIN b ON g.bucket = b.bucket GROUP BY g.bucket
+"""
