@@ -47,6 +47,9 @@ def test_policy_audit_finds_bad_rules(spark):
 SQL_CASES = [
     (crawl.crawl_daily_report, crawl.CRAWL_DAILY_REPORT_SQL),
     (crawl.fetch_latency_histogram, crawl.FETCH_LATENCY_HISTOGRAM_SQL),
+    (crawl.canonical_urls, crawl.CANONICAL_URLS_SQL),
+    (crawl.host_url_counts, crawl.HOST_URL_COUNTS_SQL),
+    (crawl.valid_fetches, crawl.FETCH_LOG_INGEST_SQL),
 ]
 
 

@@ -588,3 +588,51 @@ SELECT g.bucket, CASE WHEN g.bucket > 0 THEN CAST((g.bucket - 1) * 500 AS INT) E
        count(b.bucket) AS n
 FROM g LEFT JOIN b ON g.bucket = b.bucket GROUP BY g.bucket
 """
+
+
+# Reference SQL (DuckDB) for URL canonicalization over distinct fetches, step by step.
+_CANONICAL_FETCHES_SQL = r"""
+f0 AS (SELECT DISTINCT ON (fetch_id) * FROM web_fetches),
+c0 AS (SELECT *, regexp_replace(url, '^\s+|\s+$', '', 'g') AS u FROM f0),
+c1 AS (SELECT *, lower(regexp_extract(u, '^([A-Za-z]+)://', 1)) AS sch,
+              lower(regexp_extract(u, '^[A-Za-z]+://([A-Za-z0-9.-]+)', 1)) AS hst,
+              regexp_extract(u, '^[A-Za-z]+://[A-Za-z0-9.-]+:([0-9]+)', 1) AS prt,
+              regexp_extract(regexp_replace(regexp_extract(u, '(?s)^[A-Za-z]+://[A-Za-z0-9.-]+(?::[0-9]+)?(.*)$', 1),
+                                            '%2[Ee]', '.', 'g'), '(?s)^([^#]*)', 1) AS nofrag
+       FROM c0),
+c2 AS (SELECT *, regexp_extract(nofrag, '(?s)^([^?]*)', 1) AS pth,
+              array_to_string(list_filter(string_split(regexp_extract(nofrag, '(?s)^[^?]*\?(.*)$', 1), '&'),
+                  lambda p: NOT (starts_with(lower(split_part(p, '=', 1)), 'utm_')
+                                 OR lower(split_part(p, '=', 1)) IN ('fbclid', 'sessionid'))), '&') AS kept
+       FROM c1),
+canon AS (SELECT *, CASE WHEN regexp_full_match(u, '(?s)(?i:https?)://[A-Za-z0-9.-]+(?::[0-9]+)?(?:[/?#].*)?')
+                    THEN sch || '://' || hst
+                         || CASE WHEN prt = '' OR (sch = 'http' AND prt = '80') OR (sch = 'https' AND prt = '443')
+                                 THEN '' ELSE ':' || prt END
+                         || CASE WHEN pth = '' THEN '/' ELSE pth END
+                         || CASE WHEN kept <> '' THEN '?' || kept ELSE '' END END AS canonical_url
+          FROM c2)
+"""
+
+CANONICAL_URLS_SQL = f"""
+WITH {_CANONICAL_FETCHES_SQL}
+SELECT fetch_id, url, canonical_url,
+       CASE WHEN canonical_url IS NOT NULL THEN regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) END
+         AS canonical_host
+FROM canon
+"""
+
+HOST_URL_COUNTS_SQL = f"""
+WITH {_CANONICAL_FETCHES_SQL}
+SELECT regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) AS canonical_host, count(*) AS n_fetches,
+       count(DISTINCT canonical_url) AS n_urls, count(DISTINCT u) AS n_spellings
+FROM canon WHERE canonical_url IS NOT NULL GROUP BY 1
+"""
+
+FETCH_LOG_INGEST_SQL = f"""
+WITH {_CANONICAL_FETCHES_SQL}
+SELECT fetch_id, crawl_id, url, host, fetched_at, ingested_at, status, mime, fetch_ms, redirect_to, headers, html,
+       canonical_url
+FROM canon
+WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND (status IS NULL OR status BETWEEN 100 AND 599)
+"""
