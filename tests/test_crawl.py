@@ -50,6 +50,8 @@ SQL_CASES = [
     (crawl.canonical_urls, crawl.CANONICAL_URLS_SQL),
     (crawl.host_url_counts, crawl.HOST_URL_COUNTS_SQL),
     (crawl.valid_fetches, crawl.FETCH_LOG_INGEST_SQL),
+    (crawl.fetch_policy_lookup, crawl.FETCH_POLICY_LOOKUP_SQL),
+    (crawl.blocked_fetches, crawl.BLOCKED_FETCHES_SQL),
 ]
 
 

@@ -636,3 +636,31 @@ SELECT fetch_id, crawl_id, url, host, fetched_at, ingested_at, status, mime, fet
 FROM canon
 WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND (status IS NULL OR status BETWEEN 100 AND 599)
 """
+
+_APPLICABLE_RULES_SQL = _CANONICAL_FETCHES_SQL + r""",
+valid AS (SELECT *, regexp_extract(canonical_url, '^[a-z]+://[^/?#]+([^?#]*)', 1) AS pth2 FROM canon
+          WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND host IS NOT NULL
+            AND (status IS NULL OR status BETWEEN 100 AND 599)),
+pol AS (SELECT *, lower(trim(host)) AS rule_host FROM host_policies
+        WHERE effective_to IS NULL OR effective_to >= effective_from),
+app AS (SELECT v.fetch_id, v.host, v.fetched_at, v.canonical_url, v.status, p.policy_id, p.action,
+               p.effective_from, p.path_prefix
+        FROM valid v JOIN pol p ON v.host = p.rule_host
+         AND (p.path_prefix IS NULL OR starts_with(v.pth2, p.path_prefix))
+         AND p.effective_from <= v.fetched_at AND (p.effective_to IS NULL OR v.fetched_at < p.effective_to))
+"""
+
+FETCH_POLICY_LOOKUP_SQL = f"""
+WITH {_APPLICABLE_RULES_SQL},
+pick AS (SELECT fetch_id, policy_id, action FROM (
+           SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY effective_from DESC,
+                                        coalesce(length(path_prefix), -1) DESC, policy_id) AS rn FROM app)
+         WHERE rn = 1)
+SELECT v.fetch_id, v.host, v.fetched_at, pick.policy_id, pick.action
+FROM valid v LEFT JOIN pick ON v.fetch_id = pick.fetch_id
+"""
+
+BLOCKED_FETCHES_SQL = f"""
+WITH {_APPLICABLE_RULES_SQL}
+SELECT fetch_id, policy_id, canonical_url, fetched_at, status FROM app WHERE action = 'block'
+"""
