@@ -52,6 +52,9 @@ SQL_CASES = [
     (crawl.valid_fetches, crawl.FETCH_LOG_INGEST_SQL),
     (crawl.fetch_policy_lookup, crawl.FETCH_POLICY_LOOKUP_SQL),
     (crawl.blocked_fetches, crawl.BLOCKED_FETCHES_SQL),
+    (crawl.crawl_page_snapshot, crawl.CRAWL_PAGE_SNAPSHOT_SQL),
+    (crawl.page_change_rate, crawl.PAGE_CHANGE_RATE_SQL),
+    (crawl.mirror_pages, crawl.MIRROR_PAGES_SQL),
 ]
 
 

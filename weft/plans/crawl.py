@@ -664,3 +664,29 @@ BLOCKED_FETCHES_SQL = f"""
 WITH {_APPLICABLE_RULES_SQL}
 SELECT fetch_id, policy_id, canonical_url, fetched_at, status FROM app WHERE action = 'block'
 """
+
+_PAGE_FETCHES_SQL = _CANONICAL_FETCHES_SQL + r""",
+ok AS (SELECT * FROM canon WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND status = 200
+         AND html IS NOT NULL),
+snap AS (SELECT canonical_url, fetch_id, fetched_at, host, trim(split_part(lower(mime), ';', 1)) AS mime_type, html
+         FROM (SELECT *, row_number() OVER (PARTITION BY canonical_url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+               FROM ok) WHERE rn = 1)
+"""
+
+CRAWL_PAGE_SNAPSHOT_SQL = f"WITH {_PAGE_FETCHES_SQL} SELECT * FROM snap"
+
+PAGE_CHANGE_RATE_SQL = f"""
+WITH {_PAGE_FETCHES_SQL},
+o AS (SELECT canonical_url, fetched_at, html,
+             lag(html) OVER (PARTITION BY canonical_url ORDER BY fetched_at, fetch_id) AS prev FROM ok)
+SELECT canonical_url, count(*) AS n_fetches, count(DISTINCT html) AS n_versions,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> html) AS n_changes,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM o GROUP BY canonical_url
+"""
+
+MIRROR_PAGES_SQL = f"""
+WITH {_PAGE_FETCHES_SQL},
+g AS (SELECT html, min(canonical_url) AS rep_url, count(*) AS n_copies FROM snap GROUP BY html HAVING count(*) > 1)
+SELECT s.canonical_url, s.host, g.rep_url, g.n_copies FROM snap s JOIN g ON s.html = g.html
+"""
