@@ -55,6 +55,8 @@ SQL_CASES = [
     (crawl.crawl_page_snapshot, crawl.CRAWL_PAGE_SNAPSHOT_SQL),
     (crawl.page_change_rate, crawl.PAGE_CHANGE_RATE_SQL),
     (crawl.mirror_pages, crawl.MIRROR_PAGES_SQL),
+    (crawl.fetch_arrival_lag, crawl.FETCH_ARRIVAL_LAG_SQL),
+    (crawl.daily_fetches_filled, crawl.DAILY_FETCHES_FILLED_SQL),
 ]
 
 

@@ -690,3 +690,26 @@ WITH {_PAGE_FETCHES_SQL},
 g AS (SELECT html, min(canonical_url) AS rep_url, count(*) AS n_copies FROM snap GROUP BY html HAVING count(*) > 1)
 SELECT s.canonical_url, s.host, g.rep_url, g.n_copies FROM snap s JOIN g ON s.html = g.html
 """
+
+FETCH_ARRIVAL_LAG_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM web_fetches WHERE host IS NOT NULL AND fetched_at IS NOT NULL),
+l AS (SELECT host, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+             CAST(floor((epoch_us(ingested_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS lag FROM f),
+r AS (SELECT *, row_number() OVER (PARTITION BY host, day ORDER BY lag) AS k,
+             count(*) OVER (PARTITION BY host, day) AS n FROM l)
+SELECT host, day, count(*) AS n_fetches, count(*) FILTER (WHERE lag > 3600) AS n_late, max(lag) AS max_lag_s,
+       max(lag) FILTER (WHERE k = (99 * n + 99) // 100) AS p99_lag_s
+FROM r GROUP BY host, day
+"""
+
+DAILY_FETCHES_FILLED_SQL = f"""
+WITH {_CANONICAL_FETCHES_SQL},
+d AS (SELECT regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) AS canonical_host,
+             CAST(timezone('UTC', fetched_at) AS DATE) AS day
+      FROM canon WHERE canonical_url IS NOT NULL AND fetched_at IS NOT NULL),
+c AS (SELECT canonical_host, day, count(*) AS n FROM d GROUP BY ALL),
+span AS (SELECT canonical_host, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day
+         FROM c GROUP BY canonical_host)
+SELECT s.canonical_host, CAST(s.day AS DATE) AS day, coalesce(c.n, 0) AS n_fetches
+FROM span s LEFT JOIN c ON s.canonical_host = c.canonical_host AND CAST(s.day AS DATE) = c.day
+"""
