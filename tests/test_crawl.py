@@ -57,6 +57,7 @@ SQL_CASES = [
     (crawl.mirror_pages, crawl.MIRROR_PAGES_SQL),
     (crawl.fetch_arrival_lag, crawl.FETCH_ARRIVAL_LAG_SQL),
     (crawl.daily_fetches_filled, crawl.DAILY_FETCHES_FILLED_SQL),
+    (crawl.frontier_url_state, crawl.FRONTIER_URL_STATE_SQL),
 ]
 
 
@@ -64,3 +65,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_matches_sql(spark, job, sql, data):
     assert_same(job(spark, sf_dir(data)), sf_dir(data), sql)
+
+
+def test_policy_audit_matches_sql(spark):
+    assert_same(crawl.policy_interval_audit(spark, sf_dir("sf0.1")), sf_dir("sf0.1"), crawl.POLICY_INTERVAL_AUDIT_SQL)

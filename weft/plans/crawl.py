@@ -590,9 +590,8 @@ FROM g LEFT JOIN b ON g.bucket = b.bucket GROUP BY g.bucket
 """
 
 
-# Reference SQL (DuckDB) for URL canonicalization over distinct fetches, step by step.
-_CANONICAL_FETCHES_SQL = r"""
-f0 AS (SELECT DISTINCT ON (fetch_id) * FROM web_fetches),
+# Reference SQL (DuckDB) for URL canonicalization of the rows of ``f0``, step by step.
+_CANONICAL_STEPS_SQL = r"""
 c0 AS (SELECT *, regexp_replace(url, '^\s+|\s+$', '', 'g') AS u FROM f0),
 c1 AS (SELECT *, lower(regexp_extract(u, '^([A-Za-z]+)://', 1)) AS sch,
               lower(regexp_extract(u, '^[A-Za-z]+://([A-Za-z0-9.-]+)', 1)) AS hst,
@@ -614,6 +613,15 @@ canon AS (SELECT *, CASE WHEN regexp_full_match(u, '(?s)(?i:https?)://[A-Za-z0-9
           FROM c2)
 """
 
+
+def _canonical_sql(source: str) -> str:
+    """CTEs ending in ``canon``: the rows of ``source`` with ``u`` (trimmed url) and ``canonical_url``."""
+    return f"f0 AS ({source}),\n" + _CANONICAL_STEPS_SQL
+
+
+_CANONICAL_FETCHES_SQL = _canonical_sql("SELECT DISTINCT ON (fetch_id) * FROM web_fetches")
+
+
 CANONICAL_URLS_SQL = f"""
 WITH {_CANONICAL_FETCHES_SQL}
 SELECT fetch_id, url, canonical_url,
@@ -713,3 +721,30 @@ span AS (SELECT canonical_host, unnest(generate_series(min(day), max(day), INTER
 SELECT s.canonical_host, CAST(s.day AS DATE) AS day, coalesce(c.n, 0) AS n_fetches
 FROM span s LEFT JOIN c ON s.canonical_host = c.canonical_host AND CAST(s.day AS DATE) = c.day
 """
+
+FRONTIER_URL_STATE_SQL = f"""
+WITH {_canonical_sql("SELECT DISTINCT ON (event_id) * FROM frontier_events")},
+e AS (SELECT *, list_position(['discovered', 'queued', 'failed', 'fetched', 'dropped'], kind) AS kr
+      FROM canon WHERE canonical_url IS NOT NULL),
+last AS (SELECT canonical_url, kind AS state FROM (
+           SELECT *, row_number() OVER (PARTITION BY canonical_url ORDER BY "at" DESC, kr DESC, event_id DESC) AS rn
+           FROM e) WHERE rn = 1)
+SELECT e.canonical_url, last.state, min("at") FILTER (WHERE kind = 'discovered') AS discovered_at,
+       CAST(coalesce(max(attempt), 0) AS INT) AS attempts, max("at") AS last_at, count(*) AS n_events
+FROM e JOIN last ON e.canonical_url = last.canonical_url GROUP BY e.canonical_url, last.state
+"""
+
+POLICY_INTERVAL_AUDIT_SQL = """
+WITH p AS (SELECT policy_id, lower(trim(host)) AS h, path_prefix, action, effective_from AS f, effective_to AS t,
+                  max_rps, coalesce(effective_to, TIMESTAMP '9999-12-31') AS e FROM host_policies),
+ov AS (SELECT a.policy_id FROM p a JOIN p b ON a.h = b.h AND a.path_prefix IS NOT DISTINCT FROM b.path_prefix
+        AND a.policy_id <> b.policy_id AND a.f < b.e AND b.f < a.e AND a.f < a.e AND b.f < b.e GROUP BY a.policy_id),
+du AS (SELECT a.policy_id, min(b.policy_id) AS d FROM p a JOIN p b ON a.h = b.h
+        AND a.path_prefix IS NOT DISTINCT FROM b.path_prefix AND a.action = b.action AND a.f = b.f
+        AND a.t IS NOT DISTINCT FROM b.t AND a.max_rps IS NOT DISTINCT FROM b.max_rps
+        AND a.policy_id <> b.policy_id GROUP BY a.policy_id)
+SELECT p.policy_id, p.h AS host, coalesce(p.t < p.f, false) AS inverted, ov.policy_id IS NOT NULL AS "overlaps",
+       du.d AS duplicate_of
+FROM p LEFT JOIN ov USING (policy_id) LEFT JOIN du USING (policy_id)
+WHERE coalesce(p.t < p.f, false) OR ov.policy_id IS NOT NULL OR du.d IS NOT NULL
+"""
