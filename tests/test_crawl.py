@@ -58,6 +58,10 @@ SQL_CASES = [
     (crawl.fetch_arrival_lag, crawl.FETCH_ARRIVAL_LAG_SQL),
     (crawl.daily_fetches_filled, crawl.DAILY_FETCHES_FILLED_SQL),
     (crawl.frontier_url_state, crawl.FRONTIER_URL_STATE_SQL),
+    (crawl.politeness_violations, crawl.POLITENESS_VIOLATIONS_SQL),
+    (crawl.link_graph_build, crawl.LINK_GRAPH_BUILD_SQL),
+    (crawl.inlink_counts, crawl.INLINK_COUNTS_SQL),
+    (crawl.uncrawled_links, crawl.UNCRAWLED_LINKS_SQL),
 ]
 
 

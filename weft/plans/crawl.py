@@ -11,6 +11,7 @@ with a ``max`` over an ordering struct, never by collecting candidates.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 
@@ -614,9 +615,10 @@ canon AS (SELECT *, CASE WHEN regexp_full_match(u, '(?s)(?i:https?)://[A-Za-z0-9
 """
 
 
-def _canonical_sql(source: str) -> str:
-    """CTEs ending in ``canon``: the rows of ``source`` with ``u`` (trimmed url) and ``canonical_url``."""
-    return f"f0 AS ({source}),\n" + _CANONICAL_STEPS_SQL
+def _canonical_sql(source: str, prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>canon``: the rows of ``source`` with ``u`` (trimmed url) and ``canonical_url``."""
+    sql = f"f0 AS ({source}),\n" + _CANONICAL_STEPS_SQL
+    return re.sub(r"\b(f0|c0|c1|c2|canon)\b", prefix + r"\1", sql) if prefix else sql
 
 
 _CANONICAL_FETCHES_SQL = _canonical_sql("SELECT DISTINCT ON (fetch_id) * FROM web_fetches")
@@ -748,3 +750,51 @@ SELECT p.policy_id, p.h AS host, coalesce(p.t < p.f, false) AS inverted, ov.poli
 FROM p LEFT JOIN ov USING (policy_id) LEFT JOIN du USING (policy_id)
 WHERE coalesce(p.t < p.f, false) OR ov.policy_id IS NOT NULL OR du.d IS NOT NULL
 """
+
+POLITENESS_VIOLATIONS_SQL = f"""
+WITH {_APPLICABLE_RULES_SQL},
+pick AS (SELECT * FROM (
+           SELECT app.*, p.max_rps, row_number() OVER (PARTITION BY fetch_id ORDER BY app.effective_from DESC,
+                  coalesce(length(app.path_prefix), -1) DESC, app.policy_id) AS rn
+           FROM app JOIN host_policies p ON app.policy_id = p.policy_id) WHERE rn = 1)
+SELECT policy_id, host, date_trunc('second', fetched_at) AS second, count(*) AS n_fetches, any_value(max_rps) AS max_rps
+FROM pick WHERE action = 'throttle' AND max_rps IS NOT NULL
+GROUP BY policy_id, host, date_trunc('second', fetched_at)
+HAVING count(*) > any_value(max_rps)
+"""
+
+_LINKS_SQL = _PAGE_FETCHES_SQL + ",\n" + _canonical_sql(r"""
+  SELECT src_url, CASE
+      WHEN h IS NULL OR h = '' OR starts_with(h, '#') OR starts_with(lower(h), 'javascript:')
+           OR starts_with(lower(h), 'mailto:') THEN NULL
+      WHEN regexp_matches(h, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN h
+      WHEN starts_with(h, '/') THEN regexp_extract(src_url, '^([a-z]+://[^/?#]+)', 1) || h
+      ELSE regexp_extract(src_url, '^([a-z]+://[^/?#]+)', 1)
+           || regexp_extract(regexp_extract(src_url, '^[a-z]+://[^/?#]+([^?#]*)', 1), '^(.*/)', 1) || h END AS url
+  FROM (SELECT canonical_url AS src_url,
+               regexp_replace(unnest(regexp_extract_all(html, '(?i)<a\s(?:[^>]*?\s)?href\s*=\s*"([^"]*)"', 1)),
+                              '^\s+|\s+$', '', 'g') AS h
+        FROM snap WHERE mime_type = 'text/html')""", "l_") + r""",
+links AS (SELECT src_url, canonical_url AS dst_url, count(*) AS n_links FROM l_canon
+          WHERE canonical_url IS NOT NULL GROUP BY ALL),
+edges AS (SELECT src_url, dst_url, regexp_extract(src_url, '^[a-z]+://([^/:?#]+)', 1) AS src_host,
+                 regexp_extract(dst_url, '^[a-z]+://([^/:?#]+)', 1) AS dst_host, n_links FROM links)
+"""
+
+LINK_GRAPH_BUILD_SQL = f"WITH {_LINKS_SQL} SELECT * FROM edges"
+
+INLINK_COUNTS_SQL = f"""
+WITH {_LINKS_SQL}
+SELECT dst_url, count(*) AS n_pages, count(DISTINCT src_host) FILTER (WHERE src_host <> dst_host) AS n_hosts,
+       dst_url IN (SELECT canonical_url FROM snap) AS crawled
+FROM edges GROUP BY dst_url
+"""
+
+UNCRAWLED_LINKS_SQL = f"""
+WITH {_LINKS_SQL}
+SELECT dst_url, dst_host, count(*) AS n_src, count(DISTINCT src_host) AS n_src_hosts
+FROM edges
+WHERE dst_url NOT IN (SELECT canonical_url FROM canon WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL
+                        AND (status IS NULL OR status BETWEEN 100 AND 599))
+GROUP BY dst_url, dst_host
+"""
