@@ -1,9 +1,12 @@
 """Text classifiers trained with MLlib: quality, toxicity and language.
 
-Features are hashed word counts weighted by IDF (HashingTF needs no vocabulary
-pass, so feature size is fixed however large the corpus) plus a few dense text
-statistics: length, word shape, symbol, digit and capital shares, repeated lines
-and the shares of letters typical of German, French and Russian. Models are logistic regressions. About a fifth of the labelled records,
+Features are hashed word counts weighted by IDF, hashed character trigrams (present
+or not), and a few dense text statistics: length, word shape, symbol, digit and
+capital shares, repeated lines and the shares of letters typical of German, French
+and Russian. HashingTF needs no vocabulary pass, so the feature size is fixed however
+large the corpus; it is kept small because every L-BFGS iteration aggregates a dense
+gradient of that size per partition. Models are logistic regressions. About a fifth
+of the labelled records,
 picked by a hash of record_id, are held out; the held-out score (area under the
 ROC curve, or accuracy for language) is written next to the saved model, and
 every live record with text is scored.
@@ -16,7 +19,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,8 @@ from weft.session import cut_lineage, work_dir
 
 # Share of labelled records held out for evaluation: hash bucket < 2 of 10.
 HOLDOUT_BUCKETS, HOLDOUT_TAKEN = 10, 2
-WORD_FEATURES = 1 << 18
+WORD_FEATURES = 1 << 16
+CHAR_FEATURES = 1 << 14
 LANGUAGES = ["en", "de", "fr", "ru"]
 # L-BFGS iterations of the logistic regressions; each is one pass over the cached features.
 MAX_ITER = 50
@@ -41,12 +45,20 @@ def held_out(record_id: str | Column = "record_id") -> Column:
     return F.pmod(F.xxhash64(c), F.lit(HOLDOUT_BUCKETS)) < HOLDOUT_TAKEN
 
 
-def _feature_stages() -> list:
-    return [
+def _feature_stages(char_trigrams: bool = True) -> list:
+    """Feature pipeline; character trigrams help quality and language, not toxicity (word-borne)."""
+    words = [
         RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=True),
         HashingTF(inputCol="_words", outputCol="_wtf", numFeatures=WORD_FEATURES),
         IDF(inputCol="_wtf", outputCol="_widf", minDocFreq=2),
-        VectorAssembler(inputCols=["_widf", "_signals"], outputCol="features"),
+    ]
+    if not char_trigrams:
+        return words + [VectorAssembler(inputCols=["_widf", "_signals"], outputCol="features")]
+    return words + [
+        RegexTokenizer(inputCol="text", outputCol="_chars", pattern=r".", gaps=False, toLowercase=True),
+        NGram(n=3, inputCol="_chars", outputCol="_tri"),
+        HashingTF(inputCol="_tri", outputCol="_ctf", numFeatures=CHAR_FEATURES, binary=True),
+        VectorAssembler(inputCols=["_widf", "_ctf", "_signals"], outputCol="features"),
     ]
 
 
@@ -76,14 +88,14 @@ def _save(spark: SparkSession, model: PipelineModel, root: str, metrics: dict) -
 
 
 def train_binary(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str, job: str, base: str,
-                 reg: float = 0.01) -> tuple[DataFrame, float]:
+                 reg: float = 0.01, char_trigrams: bool = True) -> tuple[DataFrame, float]:
     """Train on labelled docs outside the hold-out; return (record_id, p) for all docs and held-out AUC."""
     lab = cut_lineage(docs.join(labels.where(F.col(label).isNotNull()).select(
         "record_id", F.col(label).cast("double").alias("label")), "record_id"))
     train = lab.where(~held_out())
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=MAX_ITER, probabilityCol="_prob")
-    model = Pipeline(stages=_feature_stages() + [lr]).fit(train)
+    model = Pipeline(stages=_feature_stages(char_trigrams) + [lr]).fit(train)
     test = model.transform(lab.where(held_out()))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC").evaluate(test)
@@ -109,7 +121,7 @@ def quality_classifier(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Probability and 0/1 prediction of toxicity for every live record with text."""
     scored, _ = train_binary(spark, _docs(spark, base), label_consensus(spark, base), "toxic_label",
-                             "toxicity_classifier", base)
+                             "toxicity_classifier", base, char_trigrams=False)
     return scored.select("record_id", F.col("p").alias("p_toxic"),
                          (F.col("p") >= 0.5).cast("int").alias("toxic_pred"))
 
