@@ -12,16 +12,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b, sha256
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.llm.shingles import ascii_words, shingle_hashes
-from weft.session import cut_lineage
 
 EXACT_LANES = 8  # of 64 bits
 SKETCH_LANES = 128  # of 16 bits
@@ -43,6 +44,11 @@ class Fingerprint:
     def hex(self) -> str:
         return self.exact.astype("<u8").tobytes().hex() + self.sketch.astype("<i2").tobytes().hex()
 
+    @staticmethod
+    def from_hex(digits: str) -> Fingerprint:
+        raw = bytes.fromhex(digits)
+        return Fingerprint(np.frombuffer(raw[:8 * EXACT_LANES], "<u8"), np.frombuffer(raw[8 * EXACT_LANES:], "<i2"))
+
 
 def _sketch(text: str) -> np.ndarray:
     lanes = np.zeros(SKETCH_LANES, np.int64)
@@ -63,7 +69,7 @@ def fingerprint(text: str | None) -> Fingerprint:
     return Fingerprint(exact, sketch.astype(np.int16))
 
 
-def likeness(a: Fingerprint, b: Fingerprint) -> float:
+def estimate_likeness(a: Fingerprint, b: Fingerprint) -> float:
     """Estimated share of word triples in common, 0 to 1; 1 for equal fingerprints."""
     if np.array_equal(a.exact, b.exact):
         return 1.0
@@ -72,80 +78,30 @@ def likeness(a: Fingerprint, b: Fingerprint) -> float:
     return min(1.0, max(0.0, 1.0 - float((apart ** 2).sum()) / whole)) if whole else 0.0
 
 
-def spliced(text: str, following: str) -> str:
-    """``text`` with its last half replaced by as many first characters of ``following``, or all."""
-    half = len(text) // 2
-    return text[:len(text) - half] + following[:half]
-
-
-RESULT = {"n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
-          "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
-RESULT_DDL = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double")
-EDGE = {"part": pa.int32(), "edge": pa.string(), "text": pa.string()}
-EDGE_DDL = "part int, edge string, text string"
-
-
-def _compare(text: str, own: Fingerprint, following: str, after: Fingerprint) -> tuple:
-    """The values of ``RESULT`` for a text and the one that follows it."""
-    edited = spliced(text, following)
-    changed = fingerprint(edited)
-    return (len(text), sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own.hex(), changed.hex(),
-            likeness(own, changed), likeness(own, after))
-
-
-def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the next; leave the texts of the first and last row for later."""
-    first = last = None
-    for batch in batches:
-        types, done = {"id": batch["id"].type} | RESULT | EDGE, []
-        for id_, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-            own = fingerprint(text)
-            if last:
-                done.append((last[0], *_compare(*last[1:], text, own), None, None, None))
-            else:
-                first = (id_, text)
-            last = (id_, text, own)
-        yield _batch(done, types)
-    if last:
-        part = TaskContext.get().partitionId()
-        yield _batch([(id_, *[None] * len(RESULT), part, edge, text)
-                      for edge, (id_, text) in (("first", first), ("last", last[:2]))], types)
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _batch([(id_, *_compare(text, fingerprint(text), following, fingerprint(following)))
-                      for id_, text, following in zip(*(c.to_pylist() for c in batch.columns))],
-                     {"id": batch["id"].type} | RESULT)
-
+@F.pandas_udf(T.DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Column of ``estimate_likeness`` for two columns of fingerprints; null beside a null."""
+    return pd.Series([None if x is None or y is None else estimate_likeness(Fingerprint.from_hex(x), Fingerprint.from_hex(y))
+                      for x, y in zip(a, b)], dtype=float)
 
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every text and an edited text, and compare both and the next text by id.
 
-    Returns ``id`` and the columns of ``RESULT``. The edited text is ``spliced`` with the next
-    one in order of id; after the last comes the first, and a single row follows itself. Null
-    texts count as empty. Null ids come first; rows with equal ids follow each other by text.
+def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``docs`` with the text columns named by the keys of ``columns`` replaced by their fingerprints.
 
-    Rows are range-partitioned by id and read in order, so each text is shuffled once. Only the
-    first and last row of each partition wait for their neighbours in other partitions.
+    The values are the names of the new columns, hexadecimal strings. Null texts count as empty.
+    Repeated rows and all other columns stay. A text that recurs within a few rows is read once.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_ddl = f"id {docs.schema['id'].dataType.simpleString()}"
-    ordered = docs.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
-    rows = cut_lineage(ordered.mapInArrow(_walk, f"{id_ddl}, {RESULT_DDL}, {EDGE_DDL}"))
-
-    first = rows.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
-    last = rows.where("edge = 'last'").select("part", "id", "text")
-    by_part = Window.orderBy("part")  # one row a partition
-    following = last.select("part", F.coalesce(
-        F.lead("part").over(by_part),
-        F.min("part").over(by_part.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("next_part"))
-    pairs = last.join(following, "part").join(first, "next_part").select("id", "text", "following")
-    return (rows.where("edge is null").select("id", *RESULT)
-            .unionByName(pairs.mapInArrow(_finish, f"{id_ddl}, {RESULT_DDL}")))
+    kept = [c for c in docs.columns if c not in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hexed = lru_cache(2 * len(columns))(lambda text: fingerprint(text).hex())
+        for batch in batches:
+            rows = [[hexed(t) for t in row] for row in zip(*(batch[c].to_pylist() for c in columns))]
+            new = zip(*rows) if rows else [()] * len(columns)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *(pa.array(c, pa.string()) for c in new)],
+                                             [*kept, *columns.values()])
+
+    schema = docs.select(*kept).schema
+    for name in columns.values():
+        schema = schema.add(name, "string")
+    return docs.mapInArrow(run, schema)

@@ -31,8 +31,9 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.llm.shingles import ascii_words, shingle_hashes
 from weft.operators.graph import connected_components
@@ -115,15 +116,16 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """``id, fingerprint`` for every row; the fingerprint is a signed 64-bit integer."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    """``id, text_hash, fingerprint`` for every row; hash and fingerprint are signed 64-bit integers."""
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_py(), shingle_words) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(prints)], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(prints)],
+                                             ["id", "text_hash", "fingerprint"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, fingerprint long")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 def forest(prints: np.ndarray, max_distance: int = MAX_DISTANCE) -> list[tuple[int, int]]:
@@ -145,12 +147,12 @@ def forest(prints: np.ndarray, max_distance: int = MAX_DISTANCE) -> list[tuple[i
     return links
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _keys(prints: pd.Series) -> pd.Series:
     return pd.Series([row[row >= 0] for row in candidate_keys(prints.to_numpy(np.int64).view(np.uint64))])
 
 
-@F.pandas_udf("array<struct<src:long,dst:long>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])))
 def _links(groups: pd.Series) -> pd.Series:
     return pd.Series([[{"src": a, "dst": b} for a, b in forest(g)] for g in groups])
 
@@ -178,17 +180,46 @@ def links(prints: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3) -> DataFrame:
-    """``id, fingerprint, group_id`` for every row, with the smallest id of its group.
+    """``id, text_hash, fingerprint, component, group_id`` for every row of ``docs``.
 
     A group holds all documents reachable through fingerprints that differ in three bits or
-    fewer. Rows whose text is null, empty or blank have fingerprint zero and are linked like
-    any other. Repeated rows stay; rows with a null id count for links but never name a group
-    (a group of null ids only has a null ``group_id``). An empty table gives an empty result.
+    fewer; ``component`` is its smallest fingerprint and ``group_id`` its smallest id. Rows whose
+    text is null, empty or blank have fingerprint zero and are linked like any other. Repeated
+    rows stay; null ids count for links but never name a group (a group of null ids only has a
+    null ``group_id``). An empty table gives an empty result.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     near = connected_components(links(prints)).select(F.col("node").alias("fingerprint"), "component")
     first = first.join(near, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     named = first.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    first = first.join(named, "component").select("fingerprint", "group_id")
-    return prints.join(first, "fingerprint").select("id", "fingerprint", "group_id")
+    return prints.join(first.join(named, "component").select("fingerprint", "component", "group_id"), "fingerprint")
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shingle_words: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
+
+    The row with the smallest id stays; among equal ids, that with the smallest text hash. Rows with
+    a null id stay only where their group has no other. Which of several rows with equal id and text
+    stays is open.
+    """
+    rows = cut_lineage(near_duplicate_groups(docs, id_col, text_col, shingle_words)
+                       .groupBy("component", "id", "text_hash").count())
+    best = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash"))
+    kept = cut_lineage(rows.groupBy("component").agg(best.alias("k")).select("k.id", "k.text_hash"))
+
+    def matches(keys: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text_col]) == keys["text_hash"])
+
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return a["id"].eqNullSafe(b["id"]) & (a["text_hash"] == b["text_hash"])
+
+    gone = rows.join(kept, same(rows, kept), "left_anti")
+    repeated = rows.where("count > 1")
+    repeated = repeated.join(kept, same(repeated, kept), "left_semi")
+    others = bounded_broadcast(cut_lineage(gone.select("id", "text_hash").unionByName(repeated.select("id", "text_hash"))), 1_000_000)
+    repeated = bounded_broadcast(cut_lineage(repeated.select("id", "text_hash")), 1_000_000)
+    once = docs.join(others, matches(others), "left_anti")
+    several = docs.join(repeated, matches(repeated), "left_semi")
+    return once.unionByName(several.withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"]).drop("_hash"))
