@@ -30,6 +30,8 @@ from weft.llm.model_files import share_file
 from weft.session import cut_lineage
 
 CHUNK_CHARS = 1 << 16
+# Texts whose tokens a task holds as Python numbers, which take ten times the room of the text.
+TEXTS_AT_ONCE = 200
 SPACE = "▁"
 # A serialized setting that, appended to a model, stops it from putting a blank before each text.
 NO_PREFIX = b"\x1a\x02\x18\x00"
@@ -196,8 +198,10 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            tokens = codec.whole.encode(batch["text"].to_pylist(), num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(tokens, pa.list_(pa.int32()))], ["id", "tokens"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                few = batch.slice(start, TEXTS_AT_ONCE)
+                tokens = codec.whole.encode(few["text"].to_pylist(), num_threads=1)
+                yield pa.RecordBatch.from_arrays([few["id"], pa.array(tokens, pa.list_(pa.int32()))], ["id", "tokens"])
 
     giant = F.length("text") > chunk_chars
     return (docs.where(~giant).mapInArrow(run, f"{id_ddl}, tokens array<int>")

@@ -67,7 +67,7 @@ class Page(HTMLParser):
         self.silent: list[str] = []
         self.parts: list[str] = []
         last = html.rfind("<")
-        cut_off = html[last + 1:last + 2].isalpha() and html.find(">", last) < 0
+        cut_off = last >= 0 and html[last + 1:last + 2].isalpha() and html.find(">", last) < 0
         self.feed(html[:last] if cut_off else html)
         self.close()
         self._end(0)
