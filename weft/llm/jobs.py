@@ -18,7 +18,7 @@ from weft.session import work_dir
 from weft.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
-QUALITY_SHARE = 0.5
+QUALITY_SHARE = 0.8
 URL_RULES = [
     url_filter.UrlRule("allow", "com"), url_filter.UrlRule("block", "example.com", "/en/"),
     url_filter.UrlRule("allow", "www.example.com", "/en/"), url_filter.UrlRule("block", "net", "/es/"),
@@ -83,7 +83,7 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Half of all documents, drawn by their likeness to those labelled as good."""
+    """Four fifths of all documents, drawn by their likeness to those labelled as good."""
     good = read_table(spark, base, "labels").where("quality = 1").select("doc_id")
     drawn = importance_sampling.resample(read_table(spark, base, "documents"), good, QUALITY_SHARE)
     return drawn.withColumnRenamed("id", "doc_id")
