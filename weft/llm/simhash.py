@@ -163,7 +163,10 @@ def links(prints: DataFrame) -> DataFrame:
     Keys shared by more than ``GROUP_BLOCK`` fingerprints are split: every pair of blocks
     meets in one task, so no group has to fit into a single one.
     """
-    keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(_keys("fingerprint")).alias("key"))
+    # Fingerprints are small but have dozens of keys each, so they aren't left in a few large partitions.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("fingerprint").repartition(parts, "fingerprint").distinct()
+    keyed = spread.select("fingerprint", F.explode(_keys("fingerprint")).alias("key"))
     hot = keyed.groupBy("key").count().where(F.col("count") > GROUP_BLOCK)
     hot = cut_lineage(hot.select("key", F.ceil(F.col("count") / GROUP_BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
