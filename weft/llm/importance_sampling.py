@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.batches import in_small_batches
 from weft.llm.shingles import ascii_words, shingle_hashes
 from weft.session import cut_lineage
 
@@ -91,7 +92,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 4
     drawn together, and so are rows with equal keys at the threshold. Without target ids both
     models are flat towards each other and the draw follows the noise and the corpus alone.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     wanted = (target_ids.toDF("id").dropna().distinct()
               .orderBy(F.xxhash64("id"), "id").limit(max_target_docs))
     target = corpus_counts(docs.join(F.broadcast(wanted), "id", "left_semi"), buckets)

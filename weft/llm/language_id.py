@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.batches import in_small_batches
+
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
 # Characters counted at a time in the learning pass.
@@ -60,7 +62,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     Rows with a null text or language teach nothing. Counts are summed over all rows; only
     ``size`` n-grams a language reach the driver.
     """
-    rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = in_small_batches(docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}

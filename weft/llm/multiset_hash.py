@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.llm.batches import in_small_batches
 from weft.llm.shingles import ascii_words, shingle_hashes
 
 EXACT_LANES = 8  # of 64 bits
@@ -104,4 +105,4 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     schema = docs.select(*kept).schema
     for name in columns.values():
         schema = schema.add(name, "string")
-    return docs.mapInArrow(run, schema)
+    return in_small_batches(docs).mapInArrow(run, schema)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from weft.llm.batches import in_small_batches
 from weft.llm.model_files import share_file
 from weft.session import cut_lineage
 
@@ -191,7 +192,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     Null and empty texts have no tokens. No begin or end tokens are added, and strings of control
     tokens inside a text are ordinary text. Repeated rows and null ids stay.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_ddl = f"id {docs.schema['id'].dataType.simpleString()}"
     shared = share_file(docs.sparkSession, model_path)
 

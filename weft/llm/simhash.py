@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.llm.batches import in_small_batches
 from weft.llm.shingles import ascii_words, shingle_hashes
 from weft.operators.graph import connected_components
 from weft.session import bounded_broadcast, cut_lineage
@@ -117,7 +118,7 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """``id, text_hash, fingerprint`` for every row; hash and fingerprint are signed 64-bit integers."""
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

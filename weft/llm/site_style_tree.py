@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.batches import in_small_batches
 from weft.session import bounded_broadcast, cut_lineage
 
 # A branch is removed if it is this many times less important than the whole pages of its site,
@@ -199,7 +200,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     joined by an empty line. A page with articles gives only their text. Null pages are empty; pages
     without a host count as one site. Repeated rows and all other columns stay.
     """
-    sites = pages.select(url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).dropna()
+    sites = in_small_batches(pages).select(url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).dropna()
     removed = bounded_broadcast(cut_lineage(removed_branches(style_tree(sites))), 100_000)
 
     @F.pandas_udf("string")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
+from weft.llm.batches import in_small_batches
 from weft.llm.model_files import share_file
 
 # Counts of words remembered in a task before it starts afresh.
@@ -84,7 +85,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     Null texts count as empty, with no bytes and no tokens. Strings of special tokens inside a
     text count as these tokens, which is the tokenizer's default. Repeated rows stay.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     model = share_file(docs.sparkSession, model_path)
     whole = docs.sparkSession.sparkContext.broadcast(whole_tokens(model.value))
 
