@@ -31,4 +31,4 @@ def test_sessions_split_at_exactly_thirty_minutes(spark, scratch):
     df = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string")
     df.write.mode("overwrite").parquet(scratch + "/events.parquet")
     out = events.event_sessions(spark, scratch).collect()
-    assert sorted(r["n_events"] for r in out) == [1, 2]
+    assert sorted(r["n_events"] for r in out) == [2, 2]

@@ -24,8 +24,12 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _rstrip(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s+$", "")
+
+
 def _is_tracking(param: Column) -> Column:
-    name = F.lower(F.substring_index(param, "=", 1))
+    name = F.lower(_rstrip(F.substring_index(param, "=", 1)))
     return name.startswith(TRACKING_PREFIX) | name.isin(*TRACKING_NAMES)
 
 
@@ -39,7 +43,9 @@ def canonical_url(url: str | Column) -> Column:
     no_fragment = F.regexp_extract(rest, r"(?s)^([^#]*)", 1)
     path = F.regexp_extract(no_fragment, r"(?s)^([^?]*)", 1)
     query = F.regexp_extract(no_fragment, r"(?s)^[^?]*\?(.*)$", 1)
-    kept = F.array_join(F.filter(F.split(query, "&", -1), lambda p: ~_is_tracking(p)), "&")
+    # Blanks that a dropped fragment or parameter leaves at the end go too, as at the end of a whole URL.
+    kept = _rstrip(F.array_join(F.filter(F.split(query, "&", -1), lambda p: ~_is_tracking(p)), "&"))
+    path = F.when(kept == "", _rstrip(path)).otherwise(path)
     port_part = (F.when(port == "", F.lit(""))
                  .when((scheme == "http") & (port == "80"), F.lit(""))
                  .when((scheme == "https") & (port == "443"), F.lit(""))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ def fill_periods(counts: DataFrame, keys: Sequence[str], period: str, step: str,
     keys = list(keys)
     spans = counts.groupBy(*keys).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
     grid = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step}"))).alias(period))
-    out = grid.join(counts, keys + [period], "left")
+    # Null keys are keys like any other, so they are compared null-safe.
+    grid = grid.withColumnsRenamed({k: f"_{k}" for k in keys + [period]})
+    same = reduce(and_, [grid[f"_{k}"].eqNullSafe(counts[k]) for k in keys + [period]])
+    out = grid.join(counts, same, "left").drop(*keys, period).withColumnsRenamed({f"_{k}": k for k in keys + [period]})
     for name, fill in measures.items():
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(fill)))
     return out

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weft.functions.json_text import json_object
 from weft.functions.text import strip_space
 from weft.functions.urls import canonical_url, resolve_link, url_host, url_path
 from weft.operators.calendar import fill_periods
-from weft.operators.graph import pagerank
+from weft.operators.graph import connected_components, pagerank
 from weft.operators.stats import lower_quantile
 from weft.session import cut_lineage
 from weft.sources.tables import column_names, read_table
@@ -102,8 +103,8 @@ def distinct_urls_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_headers(headers: Column) -> dict[str, Column]:
     """Typed fields of a JSON header object; all null (parse_ok false) unless it is one valid object."""
-    v = F.try_parse_json(headers)
-    ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    v = json_object(headers)
+    ok = v.isNotNull()
 
     def field(path: str, typ: str) -> Column:
         return F.when(ok, F.try_variant_get(v, path, typ))
@@ -442,31 +443,18 @@ def uncrawled_links(spark: SparkSession, base: str) -> DataFrame:
                                                    F.count_distinct("src_host").alias("n_src_hosts"))
 
 
-def redirect_resolution(spark: SparkSession, base: str, max_rounds: int = 64) -> DataFrame:
-    """Final target and hop count of every redirecting URL, with cycles flagged.
+def follow_redirects(redirects: DataFrame) -> DataFrame:
+    """``url, end, hops, done`` for ``url, end``: where each chain leads, and after how many steps.
 
-    Chains are followed by pointer jumping: each round every unfinished URL jumps to the
-    end of its target's current chain and adds its hops, so a chain of length L needs
-    about log2(L) rounds. A chain still unfinished after more rounds than needed to cover
-    every redirect is a cycle (final_url null; hops is null there too, as the chain has no end).
+    Pointer jumping: each round every unfinished URL jumps to the end of its target's current chain
+    and adds its hops. Chains that aren't done once all redirects are covered run into a cycle; their
+    ``end`` is a URL on it.
     """
-    v = valid_fetches(spark, base)
-    last = v.groupBy("canonical_url").agg(F.max(F.struct("fetched_at", "fetch_id", "status", "redirect_to")).alias("b"))
-    redir = last.where(F.col("b.status").isin(301, 302) & F.col("b.redirect_to").isNotNull()).select(
-        F.col("canonical_url").alias("url"),
-        canonical_url(resolve_link(F.col("b.redirect_to"), F.col("canonical_url"))).alias("end"))
-    redir = cut_lineage(redir)
-    n = redir.count()
-    is_redirect = redir.select(F.col("url").alias("end"), F.lit(True).alias("r"))
-    state = redir.join(is_redirect, "end", "left").select(
-        "url", "end", F.lit(1).alias("hops"), F.col("r").isNull().alias("done"))
-    state = cut_lineage(state)
-    covered, rounds = 1, 0
-    while covered <= n:
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
-        if rounds >= max_rounds:
-            raise RuntimeError(f"redirect resolution did not finish in {max_rounds} rounds")
+    is_redirect = redirects.select(F.col("url").alias("end"), F.lit(True).alias("r"))
+    state = cut_lineage(redirects.join(is_redirect, "end", "left").select(
+        "url", "end", F.lit(1).cast("long").alias("hops"), F.col("r").isNull().alias("done")))
+    n, covered = redirects.count(), 1
+    while covered <= n and state.where(~F.col("done")).limit(1).count():
         nxt = state.select(F.col("url").alias("end"), F.col("end").alias("end2"), F.col("hops").alias("hops2"),
                            F.col("done").alias("done2"))
         state = cut_lineage(state.join(nxt, "end", "left").select(
@@ -474,11 +462,44 @@ def redirect_resolution(spark: SparkSession, base: str, max_rounds: int = 64) ->
             F.when(F.col("done"), F.col("end")).otherwise(F.col("end2")).alias("end"),
             F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("hops2")).alias("hops"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done")))
-        covered, rounds = covered * 2, rounds + 1
-    return state.select(F.col("url").alias("canonical_url"),
-                        F.when(F.col("done"), F.col("end")).alias("final_url"),
-                        F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"),
-                        (~F.col("done")).alias("cycle"))
+        covered *= 2
+    return state
+
+
+def cycle_hops(redirects: DataFrame, endless: DataFrame) -> DataFrame:
+    """``url, hops`` for chains without an end: redirects followed until a URL comes up again.
+
+    ``endless`` holds their ``url`` and, as ``end``, the URLs on their cycles. A URL on a cycle takes
+    its length; one that leads to it takes its distance on top.
+    """
+    on_cycle = cut_lineage(endless.select(F.col("end").alias("url")).distinct())
+    ring = redirects.join(on_cycle, "url", "left_semi")
+    groups = connected_components(ring, "url", "end").select(F.col("node").alias("url"), "component")
+    lengths = groups.groupBy("component").agg(F.count(F.lit(1)).alias("length"))
+    sizes = cut_lineage(on_cycle.join(groups.join(lengths, "component"), "url", "left")
+                        .select("url", F.coalesce("length", F.lit(1)).alias("hops")))  # 1: it redirects to itself
+    leading = redirects.join(endless, "url", "left_semi").join(on_cycle, "url", "left_anti")
+    distance = follow_redirects(cut_lineage(leading)).select("url", "end", F.col("hops").alias("steps"))
+    return sizes.unionByName(distance.join(sizes.withColumnRenamed("url", "end"), "end")
+                             .select("url", (F.col("steps") + F.col("hops")).alias("hops")))
+
+
+def redirect_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Final target and hop count of every redirecting URL, with cycles flagged.
+
+    In a cycle ``final_url`` is null, and the hops lead to the first URL that comes up again.
+    """
+    v = valid_fetches(spark, base)
+    last = v.groupBy("canonical_url").agg(F.max(F.struct("fetched_at", "fetch_id", "status", "redirect_to")).alias("b"))
+    redir = last.where(F.col("b.status").isin(301, 302) & F.col("b.redirect_to").isNotNull()).select(
+        F.col("canonical_url").alias("url"),
+        canonical_url(resolve_link(F.col("b.redirect_to"), F.col("canonical_url"))).alias("end"))
+    redir = cut_lineage(redir)
+    state = follow_redirects(redir)
+    cyclic = cycle_hops(redir, state.where(~F.col("done"))).withColumnRenamed("hops", "cycle_hops")
+    return state.join(cyclic, "url", "left").select(
+        F.col("url").alias("canonical_url"), F.when(F.col("done"), F.col("end")).alias("final_url"),
+        F.coalesce("cycle_hops", "hops").cast("int").alias("hops"), (~F.col("done")).alias("cycle"))
 
 
 def host_pagerank(spark: SparkSession, base: str) -> DataFrame:
@@ -601,15 +622,15 @@ c1 AS (SELECT *, lower(regexp_extract(u, '^([A-Za-z]+)://', 1)) AS sch,
                                             '%2[Ee]', '.', 'g'), '(?s)^([^#]*)', 1) AS nofrag
        FROM c0),
 c2 AS (SELECT *, regexp_extract(nofrag, '(?s)^([^?]*)', 1) AS pth,
-              array_to_string(list_filter(string_split(regexp_extract(nofrag, '(?s)^[^?]*\?(.*)$', 1), '&'),
+              regexp_replace(array_to_string(list_filter(string_split(regexp_extract(nofrag, '(?s)^[^?]*\?(.*)$', 1), '&'),
                   lambda p: NOT (starts_with(lower(split_part(p, '=', 1)), 'utm_')
-                                 OR lower(split_part(p, '=', 1)) IN ('fbclid', 'sessionid'))), '&') AS kept
+                                 OR regexp_full_match(lower(split_part(p, '=', 1)), '(fbclid|sessionid)\s*'))), '&'), '\s+$', '') AS kept
        FROM c1),
 canon AS (SELECT *, CASE WHEN regexp_full_match(u, '(?s)(?i:https?)://[A-Za-z0-9.-]+(?::[0-9]+)?(?:[/?#].*)?')
                     THEN sch || '://' || hst
                          || CASE WHEN prt = '' OR (sch = 'http' AND prt = '80') OR (sch = 'https' AND prt = '443')
                                  THEN '' ELSE ':' || prt END
-                         || CASE WHEN pth = '' THEN '/' ELSE pth END
+                         || CASE WHEN pth = '' THEN '/' WHEN kept = '' THEN regexp_replace(pth, '\s+$', '') ELSE pth END
                          || CASE WHEN kept <> '' THEN '?' || kept ELSE '' END END AS canonical_url
           FROM c2)
 """

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weft.functions.json_text import json_object
 from weft.functions.timeutil import ntz_micros
 from weft.sources.tables import read_table
 
@@ -21,8 +22,8 @@ def _events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _user_events(spark: SparkSession, base: str) -> DataFrame:
-    """Rows with a user and a timestamp, exact repeats counted once."""
-    return _events(spark, base).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).distinct()
+    """Rows with a user and a timestamp; repeated rows are events of their own."""
+    return _events(spark, base).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
 EVENT_WINDOWS_SQL = """
@@ -49,7 +50,7 @@ def event_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 EVENT_SESSIONS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+WITH d AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
 g AS (SELECT *, CASE WHEN LAG(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
                        OR ts - LAG(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTE
                      THEN 1 ELSE 0 END AS brk FROM d),
@@ -114,15 +115,15 @@ FROM events
 def event_props_flatten(spark: SparkSession, base: str) -> DataFrame:
     """Typed ``k`` from each event's JSON properties, and whether the text is a JSON object."""
     e = _events(spark, base)
-    ok = (F.json_object_keys("props").isNotNull() & F.rtrim("props").endswith("}")
-          & F.ltrim("props").startswith("{"))
-    ok = F.coalesce(ok, F.lit(False))
-    k = F.from_json("props", "struct<k:bigint>").getField("k")
+    v = json_object(F.col("props"))
+    ok = v.isNotNull()
+    is_integer = F.schema_of_variant(F.try_variant_get(v, "$.k", "variant")) == "BIGINT"
+    k = F.when(is_integer, F.try_variant_get(v, "$.k", "bigint"))
     return e.select("event_id", F.when(ok, k).alias("k"), ok.alias("props_ok"))
 
 
 EVENT_RUNNING_TOTALS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+WITH d AS (SELECT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
 SELECT event_id, user_id, ts,
        CAST(ROW_NUMBER() OVER w AS INTEGER) AS seq,
        SUM(COALESCE(value, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_value,

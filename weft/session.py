@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,16 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is read as is. Only when
-    it is unset (a local run) does this create a fresh local folder and register it.
+    On a cluster this setting must point at shared storage, and is read as is. Only a local
+    session without it gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="weft-checkpoints-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -36,25 +36,10 @@ def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/weft/{job}/{tag}"
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, asked through Spark's file listing."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder exists; an error of the storage is raised, not taken for an absence."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(hadoop_path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -87,15 +87,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the ``<name>.parquet`` files of ``base`` with the declared schema.
+    """A file stream over the table ``name`` of ``base`` with the declared schema.
 
-    Files arriving later in ``base`` under the same name pattern (for example
-    ``<name>.parquet`` parts in a landing folder) are picked up incrementally.
+    The table is a file ``<name>.parquet``, a folder of that name with part files, or several
+    files ``<name>*.parquet``; what arrives later in any of these places is picked up
+    incrementally. A table that doesn't exist raises, as in a batch read.
     """
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{base.rstrip('/')}/{name}*.parquet"
+    spark.read.schema(schema_of(name)).parquet(path)  # raises if nothing matches
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
