@@ -166,7 +166,7 @@ def links(prints: DataFrame) -> DataFrame:
     """
     # Fingerprints are small but have dozens of keys each, so they aren't left in a few large partitions.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.select("fingerprint").repartition(parts, "fingerprint").distinct()
+    spread = prints.select("fingerprint").distinct().repartition(parts, "fingerprint")
     keyed = spread.select("fingerprint", F.explode(_keys("fingerprint")).alias("key"))
     hot = keyed.groupBy("key").count().where(F.col("count") > GROUP_BLOCK)
     hot = cut_lineage(hot.select("key", F.ceil(F.col("count") / GROUP_BLOCK).cast("int").alias("blocks")))
