@@ -31,7 +31,7 @@ EVAL_NGRAM_BROADCAST_ROWS = 2_000_000
 SPLIT_BUCKETS = 10_000
 SPLIT_TRAIN, SPLIT_VALID = 9_000, 9_500
 
-_TEXTS_SQL = """
+LIVE_TEXTS_SQL = """
 SELECT record_id, version, updated_at, source, lang_hint, title, text FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY record_id ORDER BY version DESC NULLS LAST, updated_at DESC NULLS LAST,
                                text ASC NULLS LAST) AS rn
@@ -41,7 +41,7 @@ _WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
 
 
 TEXT_NORMALIZE_SQL = f"""
-WITH t AS ({_TEXTS_SQL}),
+WITH t AS ({LIVE_TEXTS_SQL}),
 n AS (SELECT record_id, trim(regexp_replace(lower(text), '{_WS}+', ' ', 'g')) AS norm_text FROM t)
 SELECT record_id, norm_text, CAST(length(norm_text) AS INTEGER) AS n_chars FROM n
 """
@@ -54,7 +54,7 @@ def text_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 
 WORD_COUNTS_SQL = f"""
-WITH t AS ({_TEXTS_SQL}),
+WITH t AS ({LIVE_TEXTS_SQL}),
 w AS (SELECT record_id, unnest(regexp_extract_all(lower(text), '[\\pL\\p{{Nd}}]+')) AS word FROM t)
 SELECT word, COUNT(DISTINCT record_id) AS n_records, COUNT(*) AS n_occurrences FROM w GROUP BY word
 """
@@ -68,7 +68,7 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 CORPUS_STATS_SQL = f"""
-WITH t AS ({_TEXTS_SQL})
+WITH t AS ({LIVE_TEXTS_SQL})
 SELECT source,
        COALESCE(CASE WHEN regexp_extract(lower(trim(lang_hint)), '^[^-_]*') IN ('en', 'de', 'fr', 'ru')
                      THEN regexp_extract(lower(trim(lang_hint)), '^[^-_]*') END, 'unknown') AS lang,
@@ -90,7 +90,7 @@ def corpus_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 EXACT_DEDUP_RECORDS_SQL = f"""
-WITH t AS ({_TEXTS_SQL})
+WITH t AS ({LIVE_TEXTS_SQL})
 SELECT MIN(record_id) AS keep_id, COUNT(*) AS n_copies FROM t GROUP BY text
 """
 
@@ -198,7 +198,7 @@ def boilerplate_line_strip(spark: SparkSession, base: str) -> DataFrame:
 
 
 QUALITY_SCORES_SQL = f"""
-WITH t AS ({_TEXTS_SQL}),
+WITH t AS ({LIVE_TEXTS_SQL}),
 s AS (SELECT record_id,
         regexp_extract_all(text, '[\\pL\\p{{Nd}}]+') AS w,
         length(text) AS nc,
@@ -279,7 +279,7 @@ def contamination_hits(spark: SparkSession, base: str, t: DataFrame) -> DataFram
 
 
 EVAL_DECONTAMINATION_SQL = f"""
-WITH t AS ({_TEXTS_SQL}),
+WITH t AS ({LIVE_TEXTS_SQL}),
 docs AS (SELECT 'r' AS kind, record_id AS id, regexp_extract_all(lower(text), '[\\pL\\p{{Nd}}]+') AS w FROM t
          UNION ALL SELECT 'i', item_id, regexp_extract_all(lower(text), '[\\pL\\p{{Nd}}]+') FROM eval_items),
 pw AS (SELECT kind, id, len(w) AS n, unnest(w) AS word, unnest(generate_series(1, len(w))) AS pos FROM docs),

@@ -309,7 +309,7 @@ def policies(spark: SparkSession, base: str) -> DataFrame:
     return p.withColumn("rule_host", F.lower(strip_space("host")))
 
 
-def _applicable(fetch_rows: DataFrame, rules: DataFrame) -> DataFrame:
+def applicable_rules(fetch_rows: DataFrame, rules: DataFrame) -> DataFrame:
     """(fetch, rule) pairs where the rule covers the fetch's host, path and time.
 
     The join key is the host; a hot host's fetches meet only that host's few rules, and
@@ -336,7 +336,7 @@ def _rule_choice(pairs: DataFrame) -> DataFrame:
 def _policy_lookup(spark: SparkSession, base: str) -> DataFrame:
     f = valid_fetches(spark, base).where(F.col("host").isNotNull()).select(
         "fetch_id", "host", "fetched_at", "canonical_url")
-    chosen = _rule_choice(_applicable(f, policies(spark, base)))
+    chosen = _rule_choice(applicable_rules(f, policies(spark, base)))
     return f.join(chosen, "fetch_id", "left")
 
 
@@ -350,7 +350,7 @@ def blocked_fetches(spark: SparkSession, base: str) -> DataFrame:
     f = valid_fetches(spark, base).where(F.col("host").isNotNull()).select(
         "fetch_id", "host", "fetched_at", "canonical_url", "status")
     rules = policies(spark, base).where(F.col("action") == "block")
-    return _applicable(f, rules).select("fetch_id", "policy_id", "canonical_url", "fetched_at", "status")
+    return applicable_rules(f, rules).select("fetch_id", "policy_id", "canonical_url", "fetched_at", "status")
 
 
 def politeness_violations(spark: SparkSession, base: str) -> DataFrame:
