@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from weft.plans import classifiers
-from weft.plans.ratings import label_consensus
 from weft.plans.records import texts
 from weft.session import work_dir
 
@@ -18,27 +17,15 @@ def _metrics(spark, job, base):
     (classifiers.quality_classifier, "p_quality", "quality_pred"),
     (classifiers.toxicity_classifier, "p_toxic", "toxic_pred"),
 ])
-def test_binary_scores_every_live_text(spark, job, p, pred):
+def test_binary_classifiers(spark, job, p, pred):
     base = sf_dir("sf0.01")
-    out = job(spark, base)
+    out = job(spark, base).persist()
     assert out.count() == texts(spark, base).count() == out.select("record_id").distinct().count()
     bad = out.where((F.col(p) < 0) | (F.col(p) > 1) | (F.col(pred) != (F.col(p) >= 0.5).cast("int")))
-    assert bad.count() == 0
-
-
-def test_quality_held_out_auc(spark):
-    base = sf_dir("sf0.01")
-    docs = classifiers._docs(spark, base)
-    _, auc = classifiers.train_binary(spark, docs, label_consensus(spark, base), "quality_label", "quality_test", base)
-    assert auc >= 0.9
-
-
-def test_toxicity_better_than_chance(spark):
-    base = sf_dir("sf0.01")
-    docs = classifiers._docs(spark, base)
-    _, auc = classifiers.train_binary(spark, docs, label_consensus(spark, base), "toxic_label", "toxicity_test", base,
-                                      char_trigrams=False)
-    assert auc > 0.7
+    assert bad.count() == 0 and 0 < out.where("held_out").count() < out.count() / 3
+    found = _metrics(spark, job.__name__, base)
+    # The second term allows for chance where few records are held out.
+    assert found["held_out_auc"] >= 0.9 - 0.6 / found["rarer_class"] ** 0.5
 
 
 def test_language_held_out_accuracy(spark):

@@ -7,9 +7,10 @@ and Russian. HashingTF needs no vocabulary pass, so the feature size is fixed ho
 large the corpus; it is kept small because every L-BFGS iteration aggregates a dense
 gradient of that size per partition. Models are logistic regressions. About a fifth
 of the labelled records,
-picked by a hash of record_id, are held out; the held-out score (area under the
-ROC curve, or accuracy for language) is written next to the saved model, and
-every live record with text is scored.
+picked by a hash of record_id, are held out. The held-out score is written next to the
+saved model: accuracy for language, else the area under the ROC curve on held-out records
+of which two or more raters think alike, since single raters err too often for a fair test.
+Every live record with text is scored.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import char_count
 from weft.plans.corpus import quality_signals
-from weft.plans.ratings import label_consensus
+from weft.plans.ratings import consensus_labels, counted_ratings
 from weft.plans.records import normalized_lang, texts
 from weft.session import cut_lineage, work_dir
+from weft.sources.tables import read_table
 
 # Share of labelled records held out for evaluation: hash bucket < 2 of 10.
 HOLDOUT_BUCKETS, HOLDOUT_TAKEN = 10, 2
@@ -87,22 +89,36 @@ def _save(spark: SparkSession, model: PipelineModel, root: str, metrics: dict) -
         .write.mode("overwrite").json(f"{root}/metrics")
 
 
-def train_binary(spark: SparkSession, docs: DataFrame, labels: DataFrame, label: str, job: str, base: str,
-                 reg: float = 0.01, char_trigrams: bool = True) -> tuple[DataFrame, float]:
-    """Train on labelled docs outside the hold-out; return (record_id, p) for all docs and held-out AUC."""
-    lab = cut_lineage(docs.join(labels.where(F.col(label).isNotNull()).select(
-        "record_id", F.col(label).cast("double").alias("label")), "record_id"))
-    train = lab.where(~held_out())
+def agreed_labels(ratings: DataFrame, value: str) -> DataFrame:
+    """``record_id`` of records that two or more raters gave a ``value``, all of them the same."""
+    given = counted_ratings(ratings).groupBy("record_id").agg(
+        F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    return given.where((F.col("n") >= 2) & (F.col("low") == F.col("high"))).select("record_id")
+
+
+def train_binary(spark: SparkSession, base: str, value: str, job: str, reg: float = 0.01,
+                 char_trigrams: bool = True) -> tuple[DataFrame, dict]:
+    """Train on the consensus of the rating ``value``; return ``record_id, p, held_out`` and held-out figures.
+
+    The figures are the area under the ROC curve, null if all agreed labels are equal, and the
+    number of held-out records in the rarer class.
+    """
+    docs, ratings = _docs(spark, base), read_table(spark, base, "quality_ratings")
+    labels = consensus_labels(ratings).select("record_id", F.col(f"{value}_label").cast("double").alias("label"))
+    labelled = cut_lineage(docs.join(labels.dropna(), "record_id"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=MAX_ITER, probabilityCol="_prob")
-    model = Pipeline(stages=_feature_stages(char_trigrams) + [lr]).fit(train)
-    test = model.transform(lab.where(held_out()))
+    model = Pipeline(stages=_feature_stages(char_trigrams) + [lr]).fit(labelled.where(~held_out()))
+    test = cut_lineage(model.transform(labelled.where(held_out()).join(agreed_labels(ratings, value), "record_id", "left_semi"))
+                       .select("label", "rawPrediction"))
+    rarer = min(test.where(F.col("label") == x).count() for x in (0, 1))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(test)
-    root = work_dir(spark, job, base)
-    _save(spark, model, root, {"held_out_auc": auc, "label": label})
+                                        metricName="areaUnderROC").evaluate(test) if rarer else None
+    figures = {"held_out_auc": auc, "rarer_class": rarer, "label": f"{value}_label"}
+    _save(spark, model, work_dir(spark, job, base), figures)
     scored = model.transform(docs).select("record_id", vector_to_array("_prob")[1].alias("p"))
-    return scored, auc
+    kept_out = labelled.where(held_out()).select("record_id", F.lit(True).alias("held_out"))
+    return scored.join(kept_out, "record_id", "left").withColumn("held_out", F.coalesce("held_out", F.lit(False))), figures
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:
@@ -112,18 +128,16 @@ def _docs(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Probability and 0/1 prediction of good quality for every live record with text."""
-    scored, _ = train_binary(spark, _docs(spark, base), label_consensus(spark, base), "quality_label",
-                             "quality_classifier", base)
+    scored, _ = train_binary(spark, base, "quality", "quality_classifier")
     return scored.select("record_id", F.col("p").alias("p_quality"),
-                         (F.col("p") >= 0.5).cast("int").alias("quality_pred"))
+                         (F.col("p") >= 0.5).cast("int").alias("quality_pred"), "held_out")
 
 
 def toxicity_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Probability and 0/1 prediction of toxicity for every live record with text."""
-    scored, _ = train_binary(spark, _docs(spark, base), label_consensus(spark, base), "toxic_label",
-                             "toxicity_classifier", base, char_trigrams=False)
+    scored, _ = train_binary(spark, base, "toxic", "toxicity_classifier", char_trigrams=False)
     return scored.select("record_id", F.col("p").alias("p_toxic"),
-                         (F.col("p") >= 0.5).cast("int").alias("toxic_pred"))
+                         (F.col("p") >= 0.5).cast("int").alias("toxic_pred"), "held_out")
 
 
 def language_classifier(spark: SparkSession, base: str) -> DataFrame:
