@@ -17,11 +17,14 @@ from weft.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents whose language can be told, and set ``lang`` to the predicted one.
+    """Keep documents with a letter in their text, and set ``lang`` to the predicted one.
 
-    Texts without a letter go. Profiles are learned from the documents with a declared language.
+    Profiles are learned from the documents with a declared language. If there are none, ``lang``
+    stays as it is.
     """
     profiles = language_id.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang", language_id.detect_language(F.col("text"), profiles)["lang"])
     return found.where(F.col("lang") != language_id.UNDETERMINED)
 

@@ -24,6 +24,13 @@ def test_stages_work_on_odd_rows(spark, scratch):
                 1: LINE, None: rows[6][1], 6: "my [secret] is in this line of english text"}
 
 
+def test_keeps_texts_when_no_language_is_declared(spark):
+    docs = spark.createDataFrame([(1, LINE, None), (2, "ÄÖ", None), (3, "12 34", None), (4, None, None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, LINE, None), (2, "ÄÖ", None)]
+
+
 def test_whole_pipeline(spark):
     n = spark.read.parquet(f"{sf_dir('sf0.001')}/documents.parquet").count()
     assert n / 2 < corpus_pipeline.run(spark, sf_dir("sf0.001")).count() < n
