@@ -56,6 +56,13 @@ def test_token_counts_match_the_tokenizer(spark):
     assert count_tokens(docs.limit(0), WORD_MODEL).count() == 0
 
 
+def test_fingerprints_of_long_repetitive_texts():
+    text = "word " * 65_538
+    edited = text[:len(text) // 2] + "other " * 100
+    assert abs(fingerprint(text).sketch).max() == 65_536
+    assert 0.7 < estimate_likeness(fingerprint(text), fingerprint(edited)) < 0.9
+
+
 def test_fingerprints_add_up():
     parts = ["one two three four", "five six seven", "eight", "one two three four"]
     whole = fingerprint("\n".join(parts))

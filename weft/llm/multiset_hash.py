@@ -3,8 +3,8 @@
 Each paragraph is hashed to a wide vector. Sums are taken modulo powers of two, so paragraphs may
 come in any order, and one can be added or taken away without reading the rest. The vector has two
 parts. ``exact`` is a digest of the paragraph in 64-bit lanes; equal sums mean equal paragraphs.
-``sketch`` counts the paragraph's word triples in signed 16-bit lanes; the distance of two sketches
-estimates how many triples differ.
+``sketch`` counts the paragraph's word triples in signed 32-bit lanes, which no text that fits into a
+row can fill; the distance of two sketches estimates how many triples differ.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from weft.llm.batches import in_small_batches
 from weft.llm.shingles import ascii_words, shingle_hashes
 
 EXACT_LANES = 8  # of 64 bits
-SKETCH_LANES = 128  # of 16 bits
+SKETCH_LANES = 128  # of 32 bits
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,12 @@ class Fingerprint:
         return Fingerprint(self.exact - other.exact, self.sketch - other.sketch)
 
     def hex(self) -> str:
-        return self.exact.astype("<u8").tobytes().hex() + self.sketch.astype("<i2").tobytes().hex()
+        return self.exact.astype("<u8").tobytes().hex() + self.sketch.astype("<i4").tobytes().hex()
 
     @staticmethod
     def from_hex(digits: str) -> Fingerprint:
         raw = bytes.fromhex(digits)
-        return Fingerprint(np.frombuffer(raw[:8 * EXACT_LANES], "<u8"), np.frombuffer(raw[8 * EXACT_LANES:], "<i2"))
+        return Fingerprint(np.frombuffer(raw[:8 * EXACT_LANES], "<u8"), np.frombuffer(raw[8 * EXACT_LANES:], "<i4"))
 
 
 def _sketch(text: str) -> np.ndarray:
@@ -67,14 +67,14 @@ def fingerprint(text: str | None) -> Fingerprint:
         digest = blake2b(paragraph.encode("utf-8", "surrogatepass"), digest_size=8 * EXACT_LANES).digest()
         exact += np.frombuffer(digest, "<u8") * np.uint64(times)
         sketch += _sketch(paragraph) * times
-    return Fingerprint(exact, sketch.astype(np.int16))
+    return Fingerprint(exact, sketch.astype(np.int32))
 
 
 def estimate_likeness(a: Fingerprint, b: Fingerprint) -> float:
     """Estimated share of word triples in common, 0 to 1; 1 for equal fingerprints."""
     if np.array_equal(a.exact, b.exact):
         return 1.0
-    apart = (a.sketch - b.sketch).astype(float)
+    apart = a.sketch.astype(float) - b.sketch.astype(float)
     whole = float((a.sketch.astype(float) ** 2).sum() + (b.sketch.astype(float) ** 2).sum())
     return min(1.0, max(0.0, 1.0 - float((apart ** 2).sum()) / whole)) if whole else 0.0
 
