@@ -36,3 +36,16 @@ def test_drop_keeps_clean_rows_and_columns(spark):
     assert kept.columns == docs.columns
     assert {"other", "none", "empty", "short"} <= {r["doc_id"] for r in kept.collect()}
     assert [r["text"] for r in kept.where("doc_id = 'copy'").collect()] == ["clean"] * 2
+
+
+def found_in(spark, item, *texts):
+    """Numbers of the texts that hold a passage of the item."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    return {r["id"] for r in find_benchmark_passages(docs, spark.createDataFrame([(1, item)], "id long, text string")).collect()}
+
+
+def test_one_changed_slot_does_not_hide_a_copy(spark):
+    item = ("take 5 of the red cards and put 3 of the blue cards away before you count all that is left on the "
+            "table and tell the other players that 5 is the number of the day")
+    assert found_in(spark, item, item.replace("5", "8", 1), item.replace("5", "4").replace("3", "4"), item.upper()) == {0, 1, 2}
+    assert found_in(spark, "the new phone works with a 5G network in all of the towns", "the new phone works with a 5G network in all of the towns") == {0}

@@ -1,9 +1,9 @@
 """Benchmark decontamination that also finds questions asked again with other numbers and names.
 
 Texts are turned into templates: numbers, names and units become typed placeholders, and all other
-words are lower-cased. Windows of a template are hashed and joined with those of the benchmark. A
-match counts only if the slots agree: throughout the matching passage, each value of the benchmark
-must stand for one value of the document and the other way round.
+words are lower-cased. Windows are hashed, as template and word for word, and joined with those of the
+benchmark. Slots must agree: in a matching passage, each value of the benchmark stands for one value of
+the document. A passage in which they don't is cut where they change, and long pieces still count.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from weft.session import bounded_broadcast, cut_lineage
 WINDOW = 8
 # Words of a window that must not be placeholders; with fewer, unrelated sentences are alike.
 LITERAL_WORDS = 5
+# So many words in a row show a copy even if the slots around them disagree.
+LONG_RUN = 13
 UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|foot|yards?|met(?:er|re)s?|kilomet(?:er|re)s?|"
          "mg|g|kg|lb|lbs|oz|t|grams?|kilograms?|pounds?|ounces?|tons?|ml|cl|l|lit(?:er|re)s?|gallons?|"
          "s|ms|min|h|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|"
@@ -41,31 +43,99 @@ def placeholder(token: Column) -> Column:
             .when((first >= "0") & (first <= "9"), "<number>"))
 
 
+def plain(token: Column) -> Column:
+    """A token as it is compared word for word: in lower case, without marks."""
+    return F.lower(F.translate(token, NAME_MARK + UNIT_MARK, ""))
+
+
+def word_keys(tokens: Column) -> Column:
+    return F.transform(tokens, lambda t: F.xxhash64(plain(t)))
+
+
+def template_keys(tokens: Column) -> Column:
+    return F.transform(tokens, lambda t: F.xxhash64(F.coalesce(placeholder(t), F.lower(t))))
+
+
 def windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Adds ``tokens`` and a row for each window: its start ``at`` and ``window``, the template's hash.
+    """Adds ``tokens`` and two rows for each token: its place ``at`` and ``window``, a hash of the window there.
 
-    A text shorter than a window gives one row without them. The outer explode keeps Spark from
-    filtering on the number of windows first, which would build the template anew for each of them.
+    One hash is that of the words, the other that of the template. Windows at the end are shorter. The
+    outer explode keeps Spark from filtering on the number of windows first, which would build the
+    keys anew for each of them.
     """
+
+    def hashes(keys: str) -> Column:
+        return F.transform(keys, lambda _, i: F.xxhash64(F.slice(keys, i + 1, F.lit(size))))
+
     return (texts.withColumn("tokens", slots_and_words(F.col("text")))
-            .withColumn("template", F.transform("tokens", lambda t: F.coalesce(placeholder(t), F.lower(t))))
-            .withColumn("hashes", F.when(F.size("template") >= size, F.transform(
-                F.sequence(F.lit(1), F.size("template") - size + 1),
-                lambda i: F.xxhash64(F.slice("template", i, F.lit(size))))))
-            .select(*texts.columns, "tokens", F.posexplode_outer("hashes").alias("at", "window")))
+            .withColumns({"words": word_keys(F.col("tokens")), "template": template_keys(F.col("tokens"))})
+            .select(*texts.columns, "tokens", F.posexplode_outer(F.concat(hashes("words"), hashes("template"))).alias("n", "window"))
+            .withColumn("at", F.col("n") % F.greatest(F.size("tokens"), F.lit(1))).drop("n"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: int = LITERAL_WORDS) -> DataFrame:
-    """``item_id, item_at, window, item_slots`` for ``id, text``, as written and in lower case.
+    """Windows of the items ``id, text``: word for word, as template, and as template of the lower-cased text.
 
-    Windows with fewer than ``literal_words`` ordinary words are left out, and so are items that are
-    shorter than a window.
+    ``item`` tells texts of equal ``item_id`` apart; ``asked`` has the words of the window at
+    ``item_at``, and ``slot`` says which of them are values. Windows with fewer than
+    ``literal_words`` ordinary words are left out, and so are items that are shorter than a window.
     """
-    texts = benchmark.select(F.col("id").alias("item_id"), F.explode(F.array("text", F.lower("text"))).alias("text"))
-    slots = F.slice("tokens", F.col("at") + 1, F.lit(size))
-    return (windows(texts.dropna().distinct(), size)
-            .select("item_id", F.col("at").alias("item_at"), "window", slots.alias("item_slots")).distinct()
-            .where(F.col("window").isNotNull() & (F.size(F.filter("item_slots", lambda t: placeholder(t).isNull())) >= literal_words)))
+    texts = (benchmark.select(F.col("id").alias("item_id"), "text").dropna().distinct()
+             .select("item_id", F.xxhash64("text").alias("item"), slots_and_words(F.col("text")).alias("tokens"),
+                     slots_and_words(F.lower("text")).alias("lowered"))
+             .withColumn("length", F.lit(size)).where(F.size("tokens") >= F.col("length"))
+             .withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("length")))))
+    cut = texts.withColumns({c: F.slice(c, F.col("item_at") + 1, F.col("length")) for c in ("tokens", "lowered")})
+
+    def wordy(tokens: str) -> Column:
+        return F.size(F.filter(tokens, lambda t: placeholder(t).isNull())) >= literal_words
+
+    tested = cut.withColumns({"wordy": wordy("lowered"), "wordy_as_written": wordy("tokens")})
+    keys = F.array(F.when(F.col("wordy"), F.xxhash64(word_keys(F.col("tokens")))),
+                   F.when(F.col("wordy"), F.xxhash64(template_keys(F.col("lowered")))),
+                   F.when(F.col("wordy_as_written"), F.xxhash64(template_keys(F.col("tokens")))))
+    return (tested.select("item_id", "item", "item_at", "length", F.transform("tokens", plain).alias("asked"),
+                          F.transform("tokens", lambda t: placeholder(t).isNotNull()).alias("slot"),
+                          F.explode(F.array_distinct(keys)).alias("window"))
+            .where("window is not null"))
+
+
+def longest_agreeing_run(hits: Column) -> Column:
+    """``first`` and ``longest``: where the longest run of ``hits`` with agreeing slots starts, and its length."""
+
+    def clash(a: Column, b: Column) -> Column:
+        return (a["asked"] == b["asked"]) & (a["found"] != b["found"])
+
+    def add(run: Column, hit: Column) -> Column:
+        pairs, n = hit["pairs"], run["n"] + 1
+        clashing = F.filter(run["seen"], lambda s: F.exists(pairs, lambda p: clash(p, s)))
+        torn = F.exists(pairs, lambda p: F.exists(pairs, lambda q: clash(p, q)))
+        start = F.greatest(run["start"], F.array_max(F.transform(clashing, lambda s: s["n"])), F.when(torn, n))
+        others = F.filter(run["seen"], lambda s: ~F.exists(pairs, lambda p: (p["asked"] == s["asked"]) & (p["found"] == s["found"])))
+        seen = F.concat(others, F.transform(pairs, lambda p: F.struct(p["asked"].alias("asked"), p["found"].alias("found"), n.alias("n"))))
+        return F.struct(n.alias("n"), start.alias("start"), F.when(n - start > run["longest"], start).otherwise(run["first"]).alias("first"),
+                        F.greatest(n - start, run["longest"]).alias("longest"), seen.alias("seen"))
+
+    none = F.struct(*(F.lit(0).alias(c) for c in ("n", "start", "first", "longest")),
+                    F.array().cast("array<struct<asked:string,found:string,n:int>>").alias("seen"))
+    return F.aggregate(hits, none, add)
+
+
+def passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, literal_words: int = LITERAL_WORDS) -> DataFrame:
+    """``id, text_hash, item_id, n_windows`` for each passage that a row of ``docs`` shares with an item."""
+    index = cut_lineage(benchmark_windows(benchmark, size, literal_words))
+    found = F.transform(F.slice("tokens", F.col("at") + 1, F.col("length")), plain)
+    hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size).drop("text")
+            .join(bounded_broadcast(index, 200_000), "window").withColumn("found", found)
+            .withColumn("both", F.arrays_zip("asked", "found", "slot"))
+            .withColumn("hit", F.struct("item_at", F.filter("both", lambda b: b["slot"]).alias("pairs"))))
+    # An item and a shift bound the group: it holds each window of the item once.
+    runs = (hits.groupBy("id", "text_hash", "item_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+            .agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+            .withColumn("run", longest_agreeing_run(F.col("hits"))))
+    n = F.col("run.longest")
+    return (runs.withColumn("n_windows", n.cast("long"))
+            .where((n > 0) & ((n == F.size("hits")) | (n > LONG_RUN - size))))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
@@ -76,19 +146,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
     of equal id apart. ``n_windows`` is the most windows that one passage shares with the item. Null
     and empty texts match nothing. Repeated rows give one result.
     """
-    index = bounded_broadcast(cut_lineage(benchmark_windows(benchmark, size, literal_words)), 200_000)
-    hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size).drop("text")
-            .join(index, "window")
-            .select("id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at",
-                    F.arrays_zip(F.col("item_slots").alias("asked"),
-                                 F.slice("tokens", F.col("at") + 1, F.lit(size)).alias("found")).alias("slots")))
-    filled = F.filter("slots", lambda s: placeholder(s["asked"]).isNotNull())
-    # An item and a shift bound the group: it holds each window of the item once.
-    passages = (hits.groupBy("id", "text_hash", "item_id", "shift")
-                .agg(F.count_distinct("item_at").alias("n_windows"),
-                     F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs")))
-    one_to_one = [F.size(F.array_distinct(f"pairs.{side}")) == F.size("pairs") for side in ("asked", "found")]
-    return (passages.where(one_to_one[0] & one_to_one[1])
+    return (passages(docs, benchmark, size, literal_words)
             .groupBy("id", "text_hash", "item_id").agg(F.max("n_windows").alias("n_windows")))
 
 
