@@ -49,3 +49,9 @@ def test_one_changed_slot_does_not_hide_a_copy(spark):
             "table and tell the other players that 5 is the number of the day")
     assert found_in(spark, item, item.replace("5", "8", 1), item.replace("5", "4").replace("3", "4"), item.upper()) == {0, 1, 2}
     assert found_in(spark, "the new phone works with a 5G network in all of the towns", "the new phone works with a 5G network in all of the towns") == {0}
+
+
+def test_short_and_dense_items(spark):
+    for item, other in (("Who wrote the old song?", "Who wrote the new song?"), ("12 15 18 21 24 27 30 33 36", "12 15 18 21 24 27 30 33 37"),
+                        ("水の沸点は何度ですか", "水の融点は何度ですか"), ("中国最长的河流是哪一条?它流经多少个省份?", "中国最长的河流是黄河吗?")):
+        assert found_in(spark, item, f"Before. {item} After.", other, "") == {0}

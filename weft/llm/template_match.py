@@ -8,7 +8,9 @@ the document. A passage in which they don't is cut where they change, and long p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.session import bounded_broadcast, cut_lineage
@@ -27,7 +29,12 @@ UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|foot|yards?|met(?:er
 NAME_MARK, UNIT_MARK = "\x01", "\x02"
 NAME = r"(?<=[\p{Ll}\p{N},;]\x20)(?=\p{Lu})"
 UNIT = rf"(?<=\p{{N}}|\p{{N}}\x20)(?=(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
-TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*|[\x01\x02]*[\p{L}\p{M}]+"
+# Letters of scripts without blanks between words, such as Thai, Khmer, Chinese and Japanese; each is a token.
+UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}")
+# As such letters are less than words, a passage of an item written in them has to be longer.
+UNSPACED_RUN = 24
+TOKEN = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[\x01\x02]*(?:[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}]\p{{M}}*)"
 
 
 def slots_and_words(text: Column) -> Column:
@@ -56,20 +63,22 @@ def template_keys(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.xxhash64(F.coalesce(placeholder(t), F.lower(t))))
 
 
-def windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Adds ``tokens`` and two rows for each token: its place ``at`` and ``window``, a hash of the window there.
+def windows(texts: DataFrame, size: int = WINDOW, shorter: Iterable[int] = ()) -> DataFrame:
+    """Adds ``tokens`` and some rows for each token: its place ``at`` and ``window``, a hash of the window there.
 
-    One hash is that of the words, the other that of the template. Windows at the end are shorter. The
-    outer explode keeps Spark from filtering on the number of windows first, which would build the
+    One hash is that of the words, one that of the template, and one that of the words for each size
+    in ``shorter``. Windows at the end are shorter. The outer explode keeps Spark from filtering on the number of windows first, which would build the
     keys anew for each of them.
     """
 
-    def hashes(keys: str) -> Column:
-        return F.transform(keys, lambda _, i: F.xxhash64(F.slice(keys, i + 1, F.lit(size))))
+    def hashes(keys: str, length: int = size) -> Column:
+        return F.transform(keys, lambda _, i: F.xxhash64(F.slice(keys, i + 1, F.lit(length))))
+
+    every = F.concat(hashes("words"), hashes("template"), *(hashes("words", length) for length in shorter))
 
     return (texts.withColumn("tokens", slots_and_words(F.col("text")))
             .withColumns({"words": word_keys(F.col("tokens")), "template": template_keys(F.col("tokens"))})
-            .select(*texts.columns, "tokens", F.posexplode_outer(F.concat(hashes("words"), hashes("template"))).alias("n", "window"))
+            .select(*texts.columns, "tokens", F.posexplode_outer(every).alias("n", "window"))
             .withColumn("at", F.col("n") % F.greatest(F.size("tokens"), F.lit(1))).drop("n"))
 
 
@@ -78,23 +87,31 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: i
 
     ``item`` tells texts of equal ``item_id`` apart; ``asked`` has the words of the window at
     ``item_at``, and ``slot`` says which of them are values. Windows with fewer than
-    ``literal_words`` ordinary words are left out, and so are items that are shorter than a window.
+    ``literal_words`` ordinary words are left out. An item that has no others, or is shorter than a
+    window, is compared word for word as a whole. ``needed`` is how many windows a passage must share.
     """
     texts = (benchmark.select(F.col("id").alias("item_id"), "text").dropna().distinct()
              .select("item_id", F.xxhash64("text").alias("item"), slots_and_words(F.col("text")).alias("tokens"),
                      slots_and_words(F.lower("text")).alias("lowered"))
-             .withColumn("length", F.lit(size)).where(F.size("tokens") >= F.col("length"))
+             .where(F.size("tokens") > 0).withColumn("length", F.least(F.size("tokens"), F.lit(size)))
+             .withColumn("unspaced", F.size(F.filter("tokens", lambda t: t.rlike(f"^[{UNSPACED}]"))) * 2 > F.size("tokens"))
              .withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("length")))))
     cut = texts.withColumns({c: F.slice(c, F.col("item_at") + 1, F.col("length")) for c in ("tokens", "lowered")})
 
     def wordy(tokens: str) -> Column:
-        return F.size(F.filter(tokens, lambda t: placeholder(t).isNull())) >= literal_words
-
-    tested = cut.withColumns({"wordy": wordy("lowered"), "wordy_as_written": wordy("tokens")})
-    keys = F.array(F.when(F.col("wordy"), F.xxhash64(word_keys(F.col("tokens")))),
+        return (F.col("length") == size) & (F.size(F.filter(tokens, lambda t: placeholder(t).isNull())) >= literal_words)
+
+    of_item = Window.partitionBy("item_id", "item")
+    tested = (cut.withColumns({"wordy": wordy("lowered"), "wordy_as_written": wordy("tokens")})
+              .withColumns({"whole": ~F.max("wordy").over(of_item), "n_all": F.count("*").over(of_item),
+                            "n_wordy": F.count_if("wordy").over(of_item), "n_as_written": F.count_if("wordy_as_written").over(of_item)}))
+    usable = F.when(F.col("n_as_written") > 0, F.col("n_as_written")).otherwise(F.col("n_wordy"))
+    needed = (F.when(F.col("whole"), F.col("n_all"))
+              .when(F.col("unspaced"), F.least(usable, F.lit(max(1, UNSPACED_RUN - size + 1)))).otherwise(1))
+    keys = F.array(F.when(F.col("wordy") | F.col("whole"), F.xxhash64(word_keys(F.col("tokens")))),
                    F.when(F.col("wordy"), F.xxhash64(template_keys(F.col("lowered")))),
                    F.when(F.col("wordy_as_written"), F.xxhash64(template_keys(F.col("tokens")))))
-    return (tested.select("item_id", "item", "item_at", "length", F.transform("tokens", plain).alias("asked"),
+    return (tested.select("item_id", "item", "item_at", "length", needed.alias("needed"), F.transform("tokens", plain).alias("asked"),
                           F.transform("tokens", lambda t: placeholder(t).isNotNull()).alias("slot"),
                           F.explode(F.array_distinct(keys)).alias("window"))
             .where("window is not null"))
@@ -124,18 +141,19 @@ def longest_agreeing_run(hits: Column) -> Column:
 def passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, literal_words: int = LITERAL_WORDS) -> DataFrame:
     """``id, text_hash, item_id, n_windows`` for each passage that a row of ``docs`` shares with an item."""
     index = cut_lineage(benchmark_windows(benchmark, size, literal_words))
+    shorter = [r["length"] for r in index.where(F.col("length") < size).select("length").distinct().collect()]
     found = F.transform(F.slice("tokens", F.col("at") + 1, F.col("length")), plain)
-    hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size).drop("text")
+    hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size, shorter).drop("text")
             .join(bounded_broadcast(index, 200_000), "window").withColumn("found", found)
             .withColumn("both", F.arrays_zip("asked", "found", "slot"))
             .withColumn("hit", F.struct("item_at", F.filter("both", lambda b: b["slot"]).alias("pairs"))))
     # An item and a shift bound the group: it holds each window of the item once.
     runs = (hits.groupBy("id", "text_hash", "item_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.sort_array(F.collect_set("hit")).alias("hits"))
+            .agg(F.sort_array(F.collect_set("hit")).alias("hits"), F.first("needed").alias("needed"))
             .withColumn("run", longest_agreeing_run(F.col("hits"))))
     n = F.col("run.longest")
     return (runs.withColumn("n_windows", n.cast("long"))
-            .where((n > 0) & ((n == F.size("hits")) | (n > LONG_RUN - size))))
+            .where((n >= F.col("needed")) & ((n == F.size("hits")) | (n > LONG_RUN - size))))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
