@@ -55,3 +55,14 @@ def test_short_and_dense_items(spark):
     for item, other in (("Who wrote the old song?", "Who wrote the new song?"), ("12 15 18 21 24 27 30 33 36", "12 15 18 21 24 27 30 33 37"),
                         ("水の沸点は何度ですか", "水の融点は何度ですか"), ("中国最长的河流是哪一条?它流经多少个省份?", "中国最长的河流是黄河吗?")):
         assert found_in(spark, item, f"Before. {item} After.", other, "") == {0}
+
+
+def test_drop_keeps_texts_that_share_only_a_sentence_pattern(spark):
+    short = "In 1847 the City of Boston was rebuilt"
+    long = f"{short} after the great fire, and 12 of the old churches were never opened again to the people."
+    docs = spark.createDataFrame([(1, "In 1990 the Museum of Texas was rebuilt"), (2, long.replace("12", "15").replace("1847", "1850")),
+                                  (3, f"They say: {short}.")], "doc_id long, text string")
+    for item, kept in ((short, {1}), (long, {1, 3})):
+        left = drop_contaminated(docs, spark.createDataFrame([(1, item)], "id long, text string"))
+        assert {r["doc_id"] for r in left.collect()} - {2} == kept
+        assert item == short or left.where("doc_id = 2").count() == 0

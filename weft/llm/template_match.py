@@ -20,6 +20,8 @@ WINDOW = 8
 LITERAL_WORDS = 5
 # So many words in a row show a copy even if the slots around them disagree.
 LONG_RUN = 13
+# A match with other values shows a copy if it covers this share of the item and this many words are the same.
+COPIED_SHARE, COPIED_WORDS = 0.5, 8
 UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|foot|yards?|met(?:er|re)s?|kilomet(?:er|re)s?|"
          "mg|g|kg|lb|lbs|oz|t|grams?|kilograms?|pounds?|ounces?|tons?|ml|cl|l|lit(?:er|re)s?|gallons?|"
          "s|ms|min|h|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?|"
@@ -88,7 +90,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: i
     ``item`` tells texts of equal ``item_id`` apart; ``asked`` has the words of the window at
     ``item_at``, and ``slot`` says which of them are values. Windows with fewer than
     ``literal_words`` ordinary words are left out. An item that has no others, or is shorter than a
-    window, is compared word for word as a whole. ``needed`` is how many windows a passage must share.
+    window, is compared word for word as a whole. ``needed`` is how many windows a passage must share, ``usable`` how many it can.
     """
     texts = (benchmark.select(F.col("id").alias("item_id"), "text").dropna().distinct()
              .select("item_id", F.xxhash64("text").alias("item"), slots_and_words(F.col("text")).alias("tokens"),
@@ -105,13 +107,14 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: i
     tested = (cut.withColumns({"wordy": wordy("lowered"), "wordy_as_written": wordy("tokens")})
               .withColumns({"whole": ~F.max("wordy").over(of_item), "n_all": F.count("*").over(of_item),
                             "n_wordy": F.count_if("wordy").over(of_item), "n_as_written": F.count_if("wordy_as_written").over(of_item)}))
-    usable = F.when(F.col("n_as_written") > 0, F.col("n_as_written")).otherwise(F.col("n_wordy"))
+    usable = (F.when(F.col("whole"), F.col("n_all")).when(F.col("n_as_written") > 0, F.col("n_as_written"))
+              .otherwise(F.col("n_wordy")))
     needed = (F.when(F.col("whole"), F.col("n_all"))
               .when(F.col("unspaced"), F.least(usable, F.lit(max(1, UNSPACED_RUN - size + 1)))).otherwise(1))
     keys = F.array(F.when(F.col("wordy") | F.col("whole"), F.xxhash64(word_keys(F.col("tokens")))),
                    F.when(F.col("wordy"), F.xxhash64(template_keys(F.col("lowered")))),
                    F.when(F.col("wordy_as_written"), F.xxhash64(template_keys(F.col("tokens")))))
-    return (tested.select("item_id", "item", "item_at", "length", needed.alias("needed"), F.transform("tokens", plain).alias("asked"),
+    return (tested.select("item_id", "item", "item_at", "length", needed.alias("needed"), usable.alias("usable"), F.transform("tokens", plain).alias("asked"),
                           F.transform("tokens", lambda t: placeholder(t).isNotNull()).alias("slot"),
                           F.explode(F.array_distinct(keys)).alias("window"))
             .where("window is not null"))
@@ -139,20 +142,31 @@ def longest_agreeing_run(hits: Column) -> Column:
 
 
 def passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, literal_words: int = LITERAL_WORDS) -> DataFrame:
-    """``id, text_hash, item_id, n_windows`` for each passage that a row of ``docs`` shares with an item."""
+    """``id, text_hash, item_id, n_windows, copied`` for each passage that a row of ``docs`` shares with an item.
+
+    ``copied`` says whether the passage is enough to call the text a copy: a long run word for word,
+    or a large share of the item, in which a few sentence words around other values aren't enough.
+    """
     index = cut_lineage(benchmark_windows(benchmark, size, literal_words))
     shorter = [r["length"] for r in index.where(F.col("length") < size).select("length").distinct().collect()]
     found = F.transform(F.slice("tokens", F.col("at") + 1, F.col("length")), plain)
     hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size, shorter).drop("text")
             .join(bounded_broadcast(index, 200_000), "window").withColumn("found", found)
             .withColumn("both", F.arrays_zip("asked", "found", "slot"))
-            .withColumn("hit", F.struct("item_at", F.filter("both", lambda b: b["slot"]).alias("pairs"))))
+            .withColumn("same", F.transform("both", lambda b, i: F.when(b["asked"] == b["found"], F.col("item_at") + i)))
+            .withColumn("hit", F.struct("item_at", F.filter("both", lambda b: b["slot"]).alias("pairs"),
+                                        F.array_compact("same").alias("same"), "length")))
     # An item and a shift bound the group: it holds each window of the item once.
     runs = (hits.groupBy("id", "text_hash", "item_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-            .agg(F.sort_array(F.collect_set("hit")).alias("hits"), F.first("needed").alias("needed"))
+            .agg(F.sort_array(F.collect_set("hit")).alias("hits"), *(F.first(c).alias(c) for c in ("needed", "usable")))
             .withColumn("run", longest_agreeing_run(F.col("hits"))))
     n = F.col("run.longest")
-    return (runs.withColumn("n_windows", n.cast("long"))
+    run = F.slice("hits", F.col("run.first") + 1, n)
+    literal = F.size(F.filter(run, lambda h: F.size(h["same"]) == h["length"]))
+    same_words = F.size(F.array_distinct(F.flatten(F.transform(run, lambda h: h["same"]))))
+    copied = ((literal > LONG_RUN - size) & (literal >= F.col("needed"))
+              | (n >= COPIED_SHARE * F.col("usable")) & ((literal == n) | (same_words >= COPIED_WORDS)))
+    return (runs.withColumns({"n_windows": n.cast("long"), "copied": copied})
             .where((n >= F.col("needed")) & ((n == F.size("hits")) | (n > LONG_RUN - size))))
 
 
@@ -170,9 +184,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options: int) -> DataFrame:
-    """Rows of ``docs`` that hold no passage of ``benchmark`` (``id, text``), with all their columns."""
+    """Rows of ``docs`` that hold no copy from ``benchmark`` (``id, text``), with all their columns.
+
+    A short passage that an item shares with unrelated texts doesn't make a copy (see ``passages``).
+    """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = cut_lineage(find_benchmark_passages(texts, benchmark, **options).select("id", "text_hash").distinct())
+    found = cut_lineage(passages(texts, benchmark, **options).where("copied").select("id", "text_hash").distinct())
     found = bounded_broadcast(found, 1_000_000)
     same = docs[id_col].eqNullSafe(found["id"]) & (F.xxhash64(docs[text_col]) == found["text_hash"])
     return docs.join(found, same, "left_anti")
