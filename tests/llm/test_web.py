@@ -16,6 +16,14 @@ def test_keeps_only_the_article():
         assert Page(html).text() == text
 
 
+def test_names_do_not_remove_the_main_content():
+    text = "<h1>Title</h1><p>Some text of the article.</p>"
+    for html in (f'<article class="post no-sidebar">{text}</article>', f'<article class="hentry tag-social">{text}</article>',
+                 f'<div id="content" class="has-comments"><article>{text}</article></div>', f'<div class="widget">{text}</div>'):
+        page = f'<body><div class="cookie-notice">We use cookies</div>{html}<div id="comments"><article class="comment">Nice</article></div>'
+        assert Page(page).text() == "Title\n\nSome text of the article."
+
+
 def test_removes_branches_that_repeat_across_a_site(spark):
     pages = [(i, f"http://a.test/{i}", f"<body><div class='x'>Always the same</div><div class='y'>Text {i}</div></body>", "u")
              for i in range(40)]

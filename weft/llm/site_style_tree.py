@@ -6,7 +6,7 @@ which texts (content). The entropy of these counts, divided by the largest possi
 node's importance: an article differs from page to page, a menu is the same everywhere. Branches of
 low importance against the site as a whole are removed from every page. Elements whose tag or class
 names them as menu, advert, comment and the like are removed in any case, since a small site has too
-few pages to tell.
+few pages to tell. A name counts only as a whole, and not on an element that holds the main content.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -44,16 +45,28 @@ BOILERPLATE_NAMES = frozenset(
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether a class or id is such a name or made up of them only: ``cookie-notice``, but not ``no-sidebar``."""
+    parts = NAME_PART.findall(name)
+    return bool(parts) and all(part.lower() in BOILERPLATE_NAMES for part in parts)
+
+
 @dataclass
 class Element:
-    """An element that starts a block; ``first`` and ``last`` say which blocks of the page it holds."""
+    """An element that starts a block; ``first`` and ``last`` say which blocks of the page it holds.
+
+    ``named`` says whether its name is that of boilerplate, ``headed`` whether it holds a main heading or an article.
+    """
 
     tag: str
     path: str
     main: bool
+    above: Element | None
+    named: bool
     boilerplate: bool
     first: int
     last: int = 0
+    headed: bool = False
     children: list[str] = field(default_factory=list)
 
 
@@ -72,6 +85,14 @@ class Page(HTMLParser):
         self.feed(html[:last] if cut_off else html)
         self.close()
         self._end(0)
+        self._judge_names()
+
+    def _judge_names(self) -> None:
+        """Mark elements named as boilerplate and all below them, but none that holds most of the text and its heading."""
+        before = [0, *accumulate(0 if around and around[-1].boilerplate else len(text) for text, around in self.blocks)]
+        for e in self.elements:
+            holds_main = e.headed and 2 * (before[e.last] - before[e.first]) > before[-1]
+            e.boilerplate |= e.named and not holds_main or bool(e.above and e.above.boilerplate)
 
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -113,13 +134,16 @@ class Page(HTMLParser):
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         above = self.open[-1] if self.open else None
         main = tag in ("article", "main")
-        own = (tag in BOILERPLATE_TAGS or tag == "header" and not (above and above.main)
-               or tag not in ("html", "body", "main") and any(n.lower() in BOILERPLATE_NAMES for n in NAME_PART.findall(names)))
+        own = tag in BOILERPLATE_TAGS or tag == "header" and not (above and above.main)
+        named = tag not in ("html", "body", "main") and any(map(names_boilerplate, names.split()))
+        if tag in ("h1", "main") or tag == "article" and not named:
+            for e in self.open:
+                e.headed = True
         label = tag + "".join(f".{c}" for k, v in attrs if k == "class" and v for c in v.split())
         if above:
             above.children.append(label)
         element = Element(tag, f"{above.path}/{label}" if above else label, main or bool(above and above.main),
-                          own or bool(above and above.boilerplate), len(self.blocks))
+                          above, named, own or bool(above and above.boilerplate), len(self.blocks))
         self.elements.append(element)
         self.open.append(element)
 
