@@ -35,6 +35,18 @@ def test_removes_branches_that_repeat_across_a_site(spark):
                                    + [(200, ""), (201, ""), (202, "no host"), (202, "no host")])
 
 
+def test_keeps_recurring_parts_of_articles(spark):
+    def page(i, tag):
+        return (f"<body><div class='top'>Always the same</div><{tag} class='post'><h2>Summary</h2><p>Text {i} is not like the others</p>"
+                f"</{tag}><div class='kind'>Kind {i % 4}</div>")
+
+    rows = [(i, f"http://{tag}.test/{i}", page(i, tag)) for tag in ("article", "div") for i in range(1200)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    for r in found.collect():
+        text = f"Summary\n\nText {r['page_id']} is not like the others"
+        assert r["text"] == (text if "article" in r["url"] else f"{text}\n\nKind {r['page_id'] % 4}")
+
+
 def test_splits_names_into_words():
     counts = {"cheap": 50, "flight": 40, "deals": 30, "he": 500, "a": 900, "flights": 5}
     assert likeliest_words("cheapflightdeals", counts, 2000) == ["cheap", "flight", "deals"]

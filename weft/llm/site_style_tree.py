@@ -2,9 +2,9 @@
 
 The elements of all pages of a host are merged by their path of tags and classes into a style tree.
 Two things are counted at each node: which sequences of child tags occur below it (presentation) and
-which texts (content). The entropy of these counts, divided by the largest possible one, is the
-node's importance: an article differs from page to page, a menu is the same everywhere. Branches of
-low importance against the site as a whole are removed from every page. Elements whose tag or class
+which texts (content). The entropy of these counts gives the node's importance, whatever the size of
+the site: an article differs from page to page, a menu is the same everywhere. Branches of low
+importance against the site as a whole are removed from every page, but not from within articles. Elements whose tag or class
 names them as menu, advert, comment and the like are removed in any case, since a small site has too
 few pages to tell. A name counts only as a whole, and not on an element that holds the main content.
 """
@@ -12,6 +12,7 @@ few pages to tell. A name counts only as a whole, and not on an element that hol
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -37,6 +38,10 @@ ENDS_PARAGRAPH = BLOCKS - frozenset("body html li dd dt tbody td tfoot th thead
 # Elements that end where the next of their kind starts, up to the element that holds them.
 REPEATED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 SILENT = frozenset("button canvas head iframe noscript object option script select style svg template textarea title".split())
+# Where a page has no article, the innermost of these elements with this share of its text takes the place of one.
+CONTAINERS, CONTENT_SHARE = frozenset("center div section td".split()), 0.8
+# What such an element keeps although it recurs; a list or a box in it may still be a menu.
+TEXT_PARTS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre td th tr".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -162,10 +167,35 @@ class Page(HTMLParser):
         if not self.silent:
             self.parts.append(data)
 
+    def _content(self, blocks: list[tuple[str, list[Element]]], removed: frozenset[str]) -> Element | None:
+        """The innermost container with most of the text that isn't below a removed path."""
+        sizes: Counter[int] = Counter()
+        total = 0
+        for text, around in blocks:
+            if not any(e.path in removed for e in around):
+                total += len(text)
+                for e in around:
+                    sizes[id(e)] += len(text)
+        large = [e for e in self.elements if e.tag in CONTAINERS and sizes[id(e)] >= CONTENT_SHARE * total > 0]
+        return large[-1] if large else None
+
+    @staticmethod
+    def _is_removed(around: list[Element], removed: frozenset[str], content: Element | None) -> bool:
+        inside = False
+        for e in around:
+            if e.path in removed and not (inside and e.tag in TEXT_PARTS):
+                return True
+            if e.tag == "article":
+                return False
+            inside = inside or e is content
+        return False
+
     def text(self, removed: frozenset[str] = frozenset()) -> str:
         """The blocks that are neither boilerplate nor below a removed path; only articles if there are any."""
-        kept = [(text, around) for text, around in self.blocks
-                if not (around and around[-1].boilerplate) and not any(e.path in removed for e in around)]
+        kept = [(text, around) for text, around in self.blocks if not (around and around[-1].boilerplate)]
+        if removed:
+            content = self._content(kept, removed)
+            kept = [(text, around) for text, around in kept if not self._is_removed(around, removed, content)]
         in_main = [text for text, around in kept if around and around[-1].main]
         return "\n\n".join(in_main or [text for text, _ in kept])
 
@@ -186,8 +216,8 @@ def url_host(url: Column) -> Column:
 def style_tree(pages: DataFrame) -> DataFrame:
     """``host, path, n, importance`` of each node of each site, from ``host, html``.
 
-    ``importance`` is the larger normalized entropy of what was seen below the node ``n`` times: its
-    sequences of child tags and its texts.
+    ``importance`` is 0 if the same was seen below the node all ``n`` times, and 1 - 1/k for k equally
+    common variants. It is the larger one of two: for its sequences of child tags and for its texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +234,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
         F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("f"))
         .groupBy("host", "path", "f.kind", "f.value").count())
     n, c = F.sum("count"), F.col("count")
-    entropy = (F.log(n) - F.sum(c * F.log(c)) / n) / F.log(n)
-    return (each.groupBy("host", "path", "kind").agg(n.alias("n"), F.when(n > 1, entropy).otherwise(1.0).alias("e"))
+    entropy = F.log(n) - F.sum(c * F.log(c)) / n
+    varied = F.round(1 - F.exp(-entropy), 9)
+    return (each.groupBy("host", "path", "kind").agg(n.alias("n"), F.when(n > 1, varied).otherwise(1.0).alias("e"))
             .groupBy("host", "path").agg(F.max("n").alias("n"), F.max("e").alias("importance")))
 
 
