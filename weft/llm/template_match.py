@@ -54,7 +54,7 @@ def placeholder(token: Column) -> Column:
 
 def plain(token: Column) -> Column:
     """A token as it is compared word for word: in lower case, without marks."""
-    return F.lower(F.translate(token, NAME_MARK + UNIT_MARK, ""))
+    return F.lower(F.ltrim(token, F.lit(NAME_MARK + UNIT_MARK)))
 
 
 def word_keys(tokens: Column) -> Column:
