@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm import (importance_sampling, language_id, secret_scan, sentence_pieces, simhash, site_style_tree,
-                      template_match, token_counts, url_filter)
+                      template_match, token_counts, toxicity, url_filter)
 from weft.session import work_dir
 from weft.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
 QUALITY_SHARE = 0.8
+TOXIC_FROM = 0.3
 URL_RULES = [
     url_filter.UrlRule("allow", "com"), url_filter.UrlRule("block", "example.com", "/en/"),
     url_filter.UrlRule("allow", "www.example.com", "/en/"), url_filter.UrlRule("block", "net", "/es/"),
@@ -114,3 +115,13 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "pages")
     judged = url_filter.judge_urls(pages.select("page_id", "url"), URL_RULES, url_filter.text_word_counts(F.col("html"), pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "allow_odds")
+
+
+def toxic_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every text; a quarter of the documents is held out of learning."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.learn_model(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
