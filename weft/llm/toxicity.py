@@ -231,11 +231,15 @@ def fit_logistic(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: flo
 def learn_model(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit a model on the labelled rows of ``texts``, at most ``max_labelled`` of them, those of the smallest hashes.
 
+    Copies of a text with the same label count once.
     Rows with a null text or label teach nothing. If all labels are equal or none is given, there are
     no terms, and every text gets the share of toxic labels, which is near 0 without labels.
     """
     rows = in_small_batches(texts).select(F.col(text_col).alias("text"), (F.col(label_col) > 0).alias("toxic")).dropna()
-    labelled = cut_lineage(rows.orderBy(F.xxhash64("text"), "toxic").limit(max_labelled).repartition(F.xxhash64("text")))
+    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    # Only hashes are sorted; the texts stay where they are until it is known which ones are taken.
+    last = rows.select("text_key", "toxic").distinct().orderBy("text_key").limit(max_labelled).agg(F.max("text_key")).first()[0]
+    labelled = cut_lineage(rows.where(F.col("text_key") <= F.lit(last)).dropDuplicates(["text_key", "toxic"]))
     n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_toxic, n_clean = n.get(True, 0), n.get(False, 0)
     share = (n_toxic + 0.5) / (n_toxic + n_clean + 10)
