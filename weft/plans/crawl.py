@@ -25,6 +25,7 @@ from weft.operators.calendar import fill_periods
 from weft.operators.graph import connected_components, pagerank
 from weft.operators.stats import lower_quantile
 from weft.session import cut_lineage
+from weft.sources.releases import replace_rows, stored_rows
 from weft.sources.tables import column_names, read_table
 
 _DAY_US = 86_400_000_000
@@ -244,17 +245,15 @@ def page_rows(valid: DataFrame) -> DataFrame:
 def upsert_pages(spark: SparkSession, table: str, new_fetches: DataFrame) -> DataFrame:
     """Merge valid fetches into the page table at ``table``: a row is replaced only by a later fetch.
 
-    The merged table is checkpointed before it replaces the stored one, so the
-    overwrite never reads the files it replaces. Returns the table read back.
+    Which fetch of a page is the latest is decided without its html, which is joined to the winners.
+    Readers see the old version until the new one is complete. Returns the table read back.
     """
-    from weft.session import path_exists
-
-    incoming = page_rows(new_fetches)
-    if path_exists(spark, table):
-        incoming = spark.read.parquet(table).select(*PAGE_COLUMNS).unionByName(incoming)
-    merged = cut_lineage(latest_pages(incoming))
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    incoming, stored = page_rows(new_fetches), stored_rows(spark, table)
+    if stored is not None:
+        incoming = stored.unionByName(incoming.join(stored, "fetch_id", "left_anti"))
+    last = incoming.groupBy("canonical_url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+    winners = incoming.join(last.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return replace_rows(table, winners.select(*PAGE_COLUMNS))
 
 
 def page_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -642,11 +641,11 @@ def _canonical_sql(source: str, prefix: str = "") -> str:
     return re.sub(r"\b(f0|c0|c1|c2|canon)\b", prefix + r"\1", sql) if prefix else sql
 
 
-_CANONICAL_FETCHES_SQL = _canonical_sql("SELECT DISTINCT ON (fetch_id) * FROM web_fetches")
+CANONICAL_FETCHES_SQL = _canonical_sql("SELECT DISTINCT ON (fetch_id) * FROM web_fetches")
 
 
 CANONICAL_URLS_SQL = f"""
-WITH {_CANONICAL_FETCHES_SQL}
+WITH {CANONICAL_FETCHES_SQL}
 SELECT fetch_id, url, canonical_url,
        CASE WHEN canonical_url IS NOT NULL THEN regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) END
          AS canonical_host
@@ -654,21 +653,21 @@ FROM canon
 """
 
 HOST_URL_COUNTS_SQL = f"""
-WITH {_CANONICAL_FETCHES_SQL}
+WITH {CANONICAL_FETCHES_SQL}
 SELECT regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) AS canonical_host, count(*) AS n_fetches,
        count(DISTINCT canonical_url) AS n_urls, count(DISTINCT u) AS n_spellings
 FROM canon WHERE canonical_url IS NOT NULL GROUP BY 1
 """
 
 FETCH_LOG_INGEST_SQL = f"""
-WITH {_CANONICAL_FETCHES_SQL}
+WITH {CANONICAL_FETCHES_SQL}
 SELECT fetch_id, crawl_id, url, host, fetched_at, ingested_at, status, mime, fetch_ms, redirect_to, headers, html,
        canonical_url
 FROM canon
 WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND (status IS NULL OR status BETWEEN 100 AND 599)
 """
 
-_APPLICABLE_RULES_SQL = _CANONICAL_FETCHES_SQL + r""",
+_APPLICABLE_RULES_SQL = CANONICAL_FETCHES_SQL + r""",
 valid AS (SELECT *, regexp_extract(canonical_url, '^[a-z]+://[^/?#]+([^?#]*)', 1) AS pth2 FROM canon
           WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND host IS NOT NULL
             AND (status IS NULL OR status BETWEEN 100 AND 599)),
@@ -696,7 +695,7 @@ WITH {_APPLICABLE_RULES_SQL}
 SELECT fetch_id, policy_id, canonical_url, fetched_at, status FROM app WHERE action = 'block'
 """
 
-_PAGE_FETCHES_SQL = _CANONICAL_FETCHES_SQL + r""",
+_PAGE_FETCHES_SQL = CANONICAL_FETCHES_SQL + r""",
 ok AS (SELECT * FROM canon WHERE fetched_at IS NOT NULL AND canonical_url IS NOT NULL AND status = 200
          AND html IS NOT NULL),
 snap AS (SELECT canonical_url, fetch_id, fetched_at, host, trim(split_part(lower(mime), ';', 1)) AS mime_type, html
@@ -734,7 +733,7 @@ FROM r GROUP BY host, day
 """
 
 DAILY_FETCHES_FILLED_SQL = f"""
-WITH {_CANONICAL_FETCHES_SQL},
+WITH {CANONICAL_FETCHES_SQL},
 d AS (SELECT regexp_extract(canonical_url, '^[a-z]+://([^/:?#]+)', 1) AS canonical_host,
              CAST(timezone('UTC', fetched_at) AS DATE) AS day
       FROM canon WHERE canonical_url IS NOT NULL AND fetched_at IS NOT NULL),

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.operators.rows import asc, desc, pick_first
-from weft.session import cut_lineage, path_exists, work_dir
-from weft.sources.tables import read_table, schema_of
+from weft.session import work_dir
+from weft.sources.releases import replace_rows, stored_rows
+from weft.sources.tables import read_table
 
 RECORD_COLUMNS = ["version", "updated_at", "source", "lang_hint", "title", "text", "is_deleted"]
 # Declared language codes kept by normalization.
@@ -46,17 +47,14 @@ def texts(spark: SparkSession, base: str) -> DataFrame:
 def merge_snapshot(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
     """Merge change rows into the snapshot table at ``table`` (insert, update and delete).
 
-    The stored table keeps each record's winning row, tombstones included. The new
-    table is checkpointed before it replaces the old one, so the overwrite never reads
-    the files it is replacing. Returns the live rows of the new table.
+    The stored table keeps each record's winning row, tombstones included; readers see the
+    old version until the new one is complete. Returns the live rows of the new table.
     """
     cols = ["record_id"] + RECORD_COLUMNS
-    incoming = changes.select(*cols)
-    if path_exists(spark, table):
-        incoming = spark.read.schema(schema_of("text_records")).parquet(table).select(*cols).unionByName(incoming)
-    merged = cut_lineage(winners(incoming))
-    merged.write.mode("overwrite").parquet(table)
-    return live(spark.read.schema(schema_of("text_records")).parquet(table).select(*cols))
+    incoming, stored = changes.select(*cols), stored_rows(spark, table)
+    if stored is not None:
+        incoming = stored.unionByName(incoming)
+    return live(replace_rows(table, winners(incoming)))
 
 
 RECORD_SNAPSHOT_MERGE_SQL = """
@@ -91,12 +89,10 @@ def _history_view(rows: DataFrame) -> DataFrame:
 def merge_history(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
     """Merge change rows into the per-version history table at ``table``; return the history."""
     cols = ["record_id", "version", "updated_at", "source", "lang_hint", "title", "text", "is_deleted"]
-    incoming = changes.select(*cols)
-    if path_exists(spark, table):
-        incoming = spark.read.schema(schema_of("text_records")).parquet(table).select(*cols).unionByName(incoming)
-    merged = cut_lineage(_version_rows(incoming.where(F.col("version").isNotNull())))
-    merged.write.mode("overwrite").parquet(table)
-    return _history_view(spark.read.schema(schema_of("text_records")).parquet(table))
+    incoming, stored = changes.select(*cols), stored_rows(spark, table)
+    if stored is not None:
+        incoming = stored.unionByName(incoming)
+    return _history_view(replace_rows(table, _version_rows(incoming.where(F.col("version").isNotNull()))))
 
 
 RECORD_HISTORY_SQL = """
