@@ -29,19 +29,26 @@ UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|miles?|inch(?:es)?|feet|foot|yards?|met(?:er
          "segundos?|minutos?|horas?|días?|semanas?|años?")
 # One mark before a name, another before a unit.
 NAME_MARK, UNIT_MARK = "\x01", "\x02"
-NAME = r"(?<=[\p{Ll}\p{N},;]\x20)(?=\p{Lu})"
-UNIT = rf"(?<=\p{{N}}|\p{{N}}\x20)(?=(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
+NAME = r"([\p{Ll}\p{N},;]\x20)(?=\p{Lu})"
+UNIT = rf"(\p{{N}}\x20?)(?=(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
 # Letters of scripts without blanks between words, such as Thai, Khmer, Chinese and Japanese; each is a token.
 UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
             r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}")
 # As such letters are less than words, a passage of an item written in them has to be longer.
 UNSPACED_RUN = 24
-TOKEN = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[\x01\x02]*(?:[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{M}}]\p{{M}}*)"
+# These letters come first in TOKEN, as a range is checked faster than a class of all letters.
+LATIN = "a-zA-ZÀ-ÖØ-öø-ɏ"
+TOKEN = (rf"[\x01\x02]*+(?:[{LATIN}[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++|[\p{{L}}\p{{M}}]\p{{M}}*+)"
+         r"|\p{N}++(?:[.,:/]\p{N}++)*+")
 
 
-def slots_and_words(text: Column) -> Column:
-    """Words and numbers of a text in order; names and units start with their mark."""
-    marked = F.regexp_replace(F.regexp_replace(text, NAME, NAME_MARK), UNIT, UNIT_MARK)
+def with_marks(text: Column) -> Column:
+    """The text in lower case, with marks before names and units."""
+    return F.lower(F.regexp_replace(F.regexp_replace(text, NAME, f"$1{NAME_MARK}"), UNIT, f"$1{UNIT_MARK}"))
+
+
+def slots_and_words(marked: Column) -> Column:
+    """Words and numbers of a marked text in order; names and units start with their mark."""
     return F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))
 
 
@@ -53,8 +60,8 @@ def placeholder(token: Column) -> Column:
 
 
 def plain(token: Column) -> Column:
-    """A token as it is compared word for word: in lower case, without marks."""
-    return F.lower(F.ltrim(token, F.lit(NAME_MARK + UNIT_MARK)))
+    """A token as it is compared word for word: without marks."""
+    return F.ltrim(token, F.lit(NAME_MARK + UNIT_MARK))
 
 
 def word_keys(tokens: Column) -> Column:
@@ -62,26 +69,51 @@ def word_keys(tokens: Column) -> Column:
 
 
 def template_keys(tokens: Column) -> Column:
-    return F.transform(tokens, lambda t: F.xxhash64(F.coalesce(placeholder(t), F.lower(t))))
+    return F.transform(tokens, lambda t: F.xxhash64(F.coalesce(placeholder(t), t)))
 
 
-def windows(texts: DataFrame, size: int = WINDOW, shorter: Iterable[int] = ()) -> DataFrame:
-    """Adds ``tokens`` and some rows for each token: its place ``at`` and ``window``, a hash of the window there.
+def window_hash(keys: Column, length: int) -> Column:
+    """Hash of the first ``length`` keys: of two halves, each hashed alike, which overlap unless it is a power of two."""
+    parts, width = [F.get(keys, F.lit(i)) for i in range(length)], 1
+    while 2 * width <= length:
+        parts = [F.xxhash64(a, b) for a, b in zip(parts, parts[width:])]
+        width *= 2
+    return parts[0] if len(parts) == 1 else F.xxhash64(parts[0], parts[-1])
+
+
+def add_window_hashes(texts: DataFrame, keys: str, lengths: Iterable[int]) -> DataFrame:
+    """Adds ``<keys>_<length>``: the ``window_hash`` at every place, made for all places at once by doubling.
 
-    One hash is that of the words, one that of the template, and one that of the words for each size
-    in ``shorter``. Windows at the end are shorter. The outer explode keeps Spark from filtering on the number of windows first, which would build the
-    keys anew for each of them.
+    Each width is a column of its own, built once from the one before, so the time is in proportion to
+    the text. Windows that would reach beyond its end match nothing.
     """
+    def joined(part: str, distance: int) -> Column:
+        return F.zip_with(part, F.slice(part, F.lit(distance + 1), F.size(part)), lambda a, b: F.xxhash64(a, b))
 
-    def hashes(keys: str, length: int = size) -> Column:
-        return F.transform(keys, lambda _, i: F.xxhash64(F.slice(keys, i + 1, F.lit(length))))
+    part, width = keys, 1
+    for length in sorted(lengths):
+        while 2 * width <= length:
+            texts, part, width = texts.withColumn(f"{keys}_part{2 * width}", joined(part, width)), f"{keys}_part{2 * width}", 2 * width
+        texts = texts.withColumn(f"{keys}_{length}", F.col(part) if width == length else joined(part, length - width))
+    return texts
 
-    every = F.concat(hashes("words"), hashes("template"), *(hashes("words", length) for length in shorter))
 
-    return (texts.withColumn("tokens", slots_and_words(F.col("text")))
-            .withColumns({"words": word_keys(F.col("tokens")), "template": template_keys(F.col("tokens"))})
-            .select(*texts.columns, "tokens", F.posexplode_outer(every).alias("n", "window"))
-            .withColumn("at", F.col("n") % F.greatest(F.size("tokens"), F.lit(1))).drop("n"))
+def windows(texts: DataFrame, size: int = WINDOW, shorter: Iterable[int] = ()) -> DataFrame:
+    """Some rows for each token of a text: its place ``at`` and ``window``, a hash of the window there.
+
+    Windows are hashed word for word, as templates, and word for word for each size in ``shorter``.
+    Texts without numbers, names and units are their own templates. The outer explode keeps Spark from
+    filtering on the number of windows first, which would build the keys anew.
+    """
+    has_slots = F.col("marked").rlike(f"[0-9{NAME_MARK}{UNIT_MARK}]")
+    keyed = (texts.withColumn("marked", with_marks(F.col("text"))).withColumns({"tokens": slots_and_words(F.col("marked")), "has_slots": has_slots})
+             .withColumns({"n_tokens": F.size("tokens"),
+                           "words": F.when(F.col("has_slots"), word_keys(F.col("tokens"))).otherwise(F.transform("tokens", lambda t: F.xxhash64(t))),
+                           "template": F.when(F.col("has_slots"), template_keys(F.col("tokens"))).otherwise(F.array().cast("array<long>"))}))
+    hashed = add_window_hashes(add_window_hashes(keyed, "words", {size, *shorter}), "template", [size])
+    every = F.concat(*(f"words_{length}" for length in {size, *shorter}), f"template_{size}")
+    return (hashed.select(*(c for c in texts.columns if c != "text"), "n_tokens", F.posexplode_outer(every).alias("n", "window"))
+            .withColumn("at", F.col("n") % F.greatest("n_tokens", F.lit(1))).drop("n", "n_tokens"))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: int = LITERAL_WORDS) -> DataFrame:
@@ -93,8 +125,8 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: i
     window, is compared word for word as a whole. ``needed`` is how many windows a passage must share, ``usable`` how many it can.
     """
     texts = (benchmark.select(F.col("id").alias("item_id"), "text").dropna().distinct()
-             .select("item_id", F.xxhash64("text").alias("item"), slots_and_words(F.col("text")).alias("tokens"),
-                     slots_and_words(F.lower("text")).alias("lowered"))
+             .select("item_id", F.xxhash64("text").alias("item"), slots_and_words(with_marks(F.col("text"))).alias("tokens"),
+                     slots_and_words(with_marks(F.lower("text"))).alias("lowered"))
              .where(F.size("tokens") > 0).withColumn("length", F.least(F.size("tokens"), F.lit(size)))
              .withColumn("unspaced", F.size(F.filter("tokens", lambda t: t.rlike(f"^[{UNSPACED}]"))) * 2 > F.size("tokens"))
              .withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("length")))))
@@ -111,9 +143,13 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, literal_words: i
               .otherwise(F.col("n_wordy")))
     needed = (F.when(F.col("whole"), F.col("n_all"))
               .when(F.col("unspaced"), F.least(usable, F.lit(max(1, UNSPACED_RUN - size + 1)))).otherwise(1))
-    keys = F.array(F.when(F.col("wordy") | F.col("whole"), F.xxhash64(word_keys(F.col("tokens")))),
-                   F.when(F.col("wordy"), F.xxhash64(template_keys(F.col("lowered")))),
-                   F.when(F.col("wordy_as_written"), F.xxhash64(template_keys(F.col("tokens")))))
+
+    def hashed(keys: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("length") == n, window_hash(keys, n)) for n in range(1, size + 1)))
+
+    keys = F.array(F.when(F.col("wordy") | F.col("whole"), hashed(word_keys(F.col("tokens")))),
+                   F.when(F.col("wordy"), hashed(template_keys(F.col("lowered")))),
+                   F.when(F.col("wordy_as_written"), hashed(template_keys(F.col("tokens")))))
     return (tested.select("item_id", "item", "item_at", "length", needed.alias("needed"), usable.alias("usable"), F.transform("tokens", plain).alias("asked"),
                           F.transform("tokens", lambda t: placeholder(t).isNotNull()).alias("slot"),
                           F.explode(F.array_distinct(keys)).alias("window"))
@@ -149,9 +185,22 @@ def passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, literal_
     """
     index = cut_lineage(benchmark_windows(benchmark, size, literal_words))
     shorter = [r["length"] for r in index.where(F.col("length") < size).select("length").distinct().collect()]
-    found = F.transform(F.slice("tokens", F.col("at") + 1, F.col("length")), plain)
-    hits = (windows(docs.select("id", "text", F.xxhash64("text").alias("text_hash")), size, shorter).drop("text")
-            .join(bounded_broadcast(index, 200_000), "window").withColumn("found", found)
+    texts = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    shared = windows(texts, size, shorter).join(bounded_broadcast(index.select("window").distinct(), 200_000), "window", "left_semi")
+    places = cut_lineage(shared.groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "window")).alias("places")))
+    # Only the few texts that share a window are cut into words again, to see which words stand there.
+    keys = bounded_broadcast(places.select(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")), 1_000_000)
+    matched = (texts.join(keys, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left_semi")
+               .withColumn("tokens", slots_and_words(with_marks(F.col("text")))).drop("text"))
+    places = places.withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"})
+
+    def with_words(place: Column) -> Column:
+        found = F.array_compact(F.array(*(plain(F.get("tokens", place["at"] + n)) for n in range(size))))
+        return F.struct(place["at"].alias("at"), place["window"].alias("window"), found.alias("found"))
+
+    hits = (matched.join(places, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")))
+            .select("id", "text_hash", F.explode(F.transform("places", with_words)).alias("place")).select("id", "text_hash", "place.*")
+            .join(bounded_broadcast(index, 200_000), "window").withColumn("found", F.slice("found", F.lit(1), F.col("length")))
             .withColumn("both", F.arrays_zip("asked", "found", "slot"))
             .withColumn("same", F.transform("both", lambda b, i: F.when(b["asked"] == b["found"], F.col("item_at") + i)))
             .withColumn("hit", F.struct("item_at", F.filter("both", lambda b: b["slot"]).alias("pairs"),
