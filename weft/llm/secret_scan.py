@@ -8,6 +8,7 @@ versions that hold the blob. A rule that changes gets a new version, and so sees
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,14 +105,41 @@ def scan_versions(docs: DataFrame, ledger: str, text_col: str = "text", rules: t
             .withColumn("spans", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))))
 
 
+def evaluated(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_maximum(values: Column) -> Column:
+    """Largest value up to each place of an array of up to 16 million, by doubling the reach of each place."""
+
+    def reach(distance: int) -> Callable[[Column], Column]:
+        return lambda known: F.transform(known, lambda x, i: F.greatest(x, F.get(known, i - distance)))
+
+    for power in range(24):
+        values = evaluated(values, reach(1 << power))
+    return values
+
+
 def mask(text: Column, spans: Column, label: str = "[secret]") -> Column:
-    """``text`` with each of ``spans`` replaced by ``label``; overlapping spans are joined."""
-    ends = F.transform(spans, lambda s: s["end"])
+    """``text`` with each of ``spans`` replaced by ``label``; overlapping spans are joined.
+
+    The text is cut as UTF-32, in which a place is found without counting characters from the start.
+    """
+
+    def cut(wide: Column, start: Column, length: Column) -> Column:
+        return F.decode(F.substring(wide, (4 * start + 1).cast("int"), (4 * length).cast("int")), "UTF-32")
+
+    def masked(row: Column) -> Column:
+        ends, wide = row["ends"], row["wide"]
+
+        def piece(span: Column, n: Column) -> Column:
+            before = F.coalesce(F.get(ends, n - 1), F.lit(0))
+            kept = cut(wide, before, F.greatest(span["start"] - before, F.lit(0)))
+            return F.concat(kept, F.when((span["start"] >= before) | (before == 0), label).otherwise(""))
 
-    def piece(span: Column, n: Column) -> Column:
-        before = F.coalesce(F.array_max(F.slice(ends, F.lit(1), n)), F.lit(0))
-        kept = F.substring(text, (before + 1).cast("int"), F.greatest(span["start"] - before, F.lit(0)).cast("int"))
-        return F.concat(kept, F.when((span["start"] >= before) | (before == 0), label).otherwise(""))
+        last = F.element_at(ends, -1)
+        return F.concat(F.array_join(F.transform(spans, piece), ""), cut(wide, last, F.shiftright(F.octet_length(wide), 2) - last))
 
-    rest = F.substring(text, (F.array_max(ends) + 1).cast("int"), F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, piece), ""), rest)).otherwise(text)
+    row = F.struct(running_maximum(F.transform(spans, lambda s: s["end"])).alias("ends"), F.encode(text, "UTF-32").alias("wide"))
+    return F.when(F.size(spans) > 0, evaluated(row, masked)).otherwise(text)
