@@ -2,10 +2,12 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
 from weft.plans import pages, search
+from weft.plans.crawl import html_text
 from weft.sources.tables import schema_of
 
 START = datetime(2026, 1, 1)
@@ -65,5 +67,13 @@ def test_corpus_of_records_and_pages(spark, crawl):
     assert "me@example.org" not in got["record", "8"] and "menu" not in got["page", "http://h.test/a"]
 
 
+def test_corpus_text_of_a_page(spark):
+    # A made-up page: all but the menu, the advert, the script and the footer is text.
+    html = ('<body><header>Top</header><nav>Menu</nav><p class="banner">Banner</p><form>Form</form><aside class="big ad">Buy</aside>'
+            '<script>x</script><aside class="ad-free">Aside</aside><footer>End</footer></body>')
+    text = html_text(F.lit(html), pages.NOT_TEXT, pages.AD_CLASS)[1]
+    assert spark.range(1).select(text).first()[0].split() == ["Top", "Banner", "Form", "Aside"]
+
+
 def test_question_retrieval(spark):
     assert_same(search.question_retrieval(spark, sf_dir("sf0.01")), sf_dir("sf0.01"), search.QUESTION_RETRIEVAL_SQL)

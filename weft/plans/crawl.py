@@ -535,6 +535,8 @@ def frontier_url_state(spark: SparkSession, base: str) -> DataFrame:
 DROP_ELEMENTS = ["script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "iframe"]
 # Containers whose class or id marks advertising or sponsored content.
 AD_MARKERS = ["ad", "ads", "advert", "advertisement", "banner", "sponsor", "sponsored", "promo"]
+# The start tag of such a container.
+AD_TAG = (rf"<(div|section|span|p|ins)\b[^>]*\b(?:class|id)\s*=\s*\"(?:[^\"]*[\s_-])?(?:{'|'.join(AD_MARKERS)})(?:[\s_-][^\"]*)?\"[^>]*>")
 # Block-level tags whose boundaries become line breaks in the extracted text.
 BLOCK_TAGS = ["p", "div", "br", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "section", "article", "main",
               "blockquote", "pre", "ul", "ol", "table"]
@@ -549,23 +551,20 @@ def unescape_html(text: Column) -> Column:
     return F.pandas_udf(_unescape, "string")(text)
 
 
-def html_text(html: Column) -> tuple[Column, Column]:
+def html_text(html: Column, drop_elements: list[str] = DROP_ELEMENTS, ad_tag: str = AD_TAG) -> tuple[Column, Column]:
     """(title, main text) of an html body with Java regular expressions.
 
-    Dropped elements and ad containers are removed whole (an unclosed one runs to the
-    end of the body); block boundaries become newlines, other tags vanish, entities
+    Elements named in ``drop_elements`` (an unclosed one runs to the end of the body) and those
+    that start with ``ad_tag``, whose first group is the element's name, are removed whole; block boundaries become newlines, other tags vanish, entities
     are decoded, and blank runs collapse. Tolerant of unclosed ``<p>``.
     """
     unescape = unescape_html
     title = F.regexp_extract(html, r"(?is)<title[^>]*>(.*?)</title>", 1)
     body = F.regexp_replace(html, r"(?is)<head\b.*?</head>", " ")
     body = F.regexp_replace(body, r"(?s)<!--.*?-->", " ")
-    drop = "|".join(DROP_ELEMENTS)
+    drop = "|".join(drop_elements)
     body = F.regexp_replace(body, rf"(?is)<({drop})\b[^>]*>.*?(</\1\s*>|$)", " ")
-    ads = "|".join(AD_MARKERS)
-    body = F.regexp_replace(
-        body, rf"(?is)<(div|section|span|p|ins)\b[^>]*\b(?:class|id)\s*=\s*\"(?:[^\"]*[\s_-])?(?:{ads})(?:[\s_-][^\"]*)?\"[^>]*>"
-              rf".*?</\1\s*>", " ")
+    body = F.regexp_replace(body, rf"(?is){ad_tag}.*?</\1\s*>", " ")
     blocks = "|".join(BLOCK_TAGS)
     body = F.regexp_replace(body, rf"(?i)</?({blocks})\b[^>]*>", "\n")
     body = F.regexp_replace(body, r"(?s)<[^>]*>", "")

@@ -18,6 +18,9 @@ from weft.plans.records import texts
 from weft.session import cut_lineage, work_dir
 
 REMOVED = (404, 410)
+# What the corpus leaves out of a page: these elements, and those of the class "ad".
+NOT_TEXT = ["script", "style", "nav", "footer"]
+AD_CLASS = r'<([a-z][a-z0-9]*)\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?ad(?:\s[^"]*)?"[^>]*>'
 
 
 def redirect_canonical_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +74,8 @@ def broken_links(spark: SparkSession, base: str) -> DataFrame:
 def page_corpus_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One cleaned corpus of collected records and crawled html pages, written to ``out`` and read back.
 
-    Texts of the same words are copies, of which a record stays before a page. Texts that fail a
+    Pages keep all text outside scripts, styles, menus, footers and adverts. Texts of the same words
+    are copies, of which a record stays before a page. Texts that fail a
     quality rule go; personal data in the others is masked.
     """
     out = out or work_dir(spark, "page_corpus_feed", base) + "/corpus"
@@ -83,7 +87,7 @@ def page_corpus_feed(spark: SparkSession, base: str, out: str | None = None) ->
     wanted = current.join(noindex_pages(spark, base), "fetch_id", "left_anti")
     pages = fetched.join(wanted, "fetch_id", "left_semi").select(
         F.lit("page").alias("origin"), F.lit(None).cast("long").alias("record_id"), F.col("canonical_url").alias("url"),
-        html_text(F.col("html"))[1].alias("text"))
+        html_text(F.col("html"), NOT_TEXT, AD_CLASS)[1].alias("text"))
     both = cut_lineage(records.unionByName(pages).withColumn("copy_key", F.sha2(F.array_join(words("text"), " "), 256)))
     kept = both.groupBy("copy_key").agg(F.min(F.struct(F.col("record_id").isNull().alias("page"), "record_id", "url")).alias("k"))
     first = kept.select("copy_key", "k.record_id", "k.url")
