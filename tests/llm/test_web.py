@@ -24,6 +24,14 @@ def test_names_do_not_remove_the_main_content():
         assert Page(page).text() == "Title\n\nSome text of the article."
 
 
+def test_names_with_words_of_layout():
+    text = "<h1>Title</h1><p>Some text of the article, longer than all that is around it.</p>"
+    for name in ("comment-list", "comments-area", "comment-body", "related-posts", "sidebar-right", "site-footer", "ad-slot", "cookie-bar"):
+        part = f'<div class="{name}"><p>Not of the article</p></div>'
+        for page in (f"<article>{text}{part}</article>", f"<article>{text}</article>{part}", f'<form action="/"><article>{text}</article>{part}</form>'):
+            assert Page(f"<body>{page}</body>").text() == "Title\n\nSome text of the article, longer than all that is around it.", (name, page)
+
+
 def test_removes_branches_that_repeat_across_a_site(spark):
     pages = [(i, f"http://a.test/{i}", f"<body><div class='x'>Always the same</div><div class='y'>Text {i}</div></body>", "u")
              for i in range(40)]

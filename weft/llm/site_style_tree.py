@@ -42,18 +42,22 @@ SILENT = frozenset("button canvas head iframe noscript object option script sele
 CONTAINERS, CONTENT_SHARE = frozenset("center div section td".split()), 0.8
 # What such an element keeps although it recurs; a list or a box in it may still be a menu.
 TEXT_PARTS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre td th tr".split())
-BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that only say where or how such a part is laid out, as in "comment-list" or "sidebar-right".
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box column container inner item items left list main page panel post posts right section site "
+    "slot small thread top unit wrap wrapper".split())
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def names_boilerplate(name: str) -> bool:
-    """Whether a class or id is such a name or made up of them only: ``cookie-notice``, but not ``no-sidebar``."""
-    parts = NAME_PART.findall(name)
-    return bool(parts) and all(part.lower() in BOILERPLATE_NAMES for part in parts)
+    """Whether a class or id is such a name, alone or with words of layout: ``comment-list``, but not ``no-sidebar``."""
+    parts = {part.lower() for part in NAME_PART.findall(name)}
+    return bool(parts & BOILERPLATE_NAMES) and parts <= BOILERPLATE_NAMES | LAYOUT_WORDS
 
 
 @dataclass
@@ -140,7 +144,8 @@ class Page(HTMLParser):
         above = self.open[-1] if self.open else None
         main = tag in ("article", "main")
         own = tag in BOILERPLATE_TAGS or tag == "header" and not (above and above.main)
-        named = tag not in ("html", "body", "main") and any(map(names_boilerplate, names.split()))
+        # Some sites put a whole page into one form, so a form is judged by what it holds, like a name.
+        named = tag == "form" or tag not in ("html", "body", "main") and any(map(names_boilerplate, names.split()))
         if tag in ("h1", "main") or tag == "article" and not named:
             for e in self.open:
                 e.headed = True
