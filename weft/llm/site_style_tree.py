@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -54,6 +55,7 @@ LAYOUT_WORDS = frozenset(
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@lru_cache(maxsize=100_000)
 def names_boilerplate(name: str) -> bool:
     """Whether a class or id is such a name, alone or with words of layout: ``comment-list``, but not ``no-sidebar``."""
     parts = {part.lower() for part in NAME_PART.findall(name)}
