@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from weft.llm import (importance_sampling, language_id, secret_scan, sentence_pieces, simhash, site_style_tree,
                       template_match, token_counts, toxicity, url_filter)
-from weft.session import work_dir
+from weft.session import bounded_broadcast, work_dir
 from weft.sources.tables import read_table
 
 TOKEN_LIMIT = 2048
@@ -122,6 +122,6 @@ def toxic_texts(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.learn_model(docs.join(labels, "doc_id"))
+    model = toxicity.learn_model(docs.join(bounded_broadcast(labels, 1_000_000), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
