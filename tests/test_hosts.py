@@ -1,6 +1,9 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
+
 from tests.conftest import sf_dir
 from weft.plans import crawl, hosts
 
@@ -47,3 +50,16 @@ def test_host_link_triangles(spark):
     for host, others in near.items():
         n, pairs = sum(b in near[a] for a, b in combinations(others, 2)), len(others) * (len(others) - 1) / 2
         assert found[host] == (len(others), n, n / pairs if pairs else None)
+
+
+def test_host_pagerank_solves_its_equations(spark):
+    links = crawl.link_graph_build(spark, sf_dir("sf0.001")).select("src_host", "dst_host").collect()
+    edges = Counter((a, b) for a, b in links if a != b)
+    place = {host: i for i, host in enumerate(sorted({h for edge in edges for h in edge}))}
+    flow = np.zeros((len(place), len(place)))
+    for (a, b), weight in edges.items():
+        flow[place[b], place[a]] = weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * flow / flow.sum(axis=0), np.full(len(place), 0.15 / len(place)))
+    found = {r["host"]: r["rank"] for r in crawl.host_pagerank(spark, sf_dir("sf0.001")).collect()}
+    assert set(found) == set(place) and all(abs(found[h] - exact[i]) < 1e-8 for h, i in place.items())
