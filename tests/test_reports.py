@@ -1,6 +1,7 @@
 """Reports over the fetch log, records and dialogs, against plain counts of the same rows."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
-from weft.plans import crawl, dialogs, records
+from weft.plans import corpus, crawl, dialogs, ratings, records
 from weft.sources.tables import read_table
 
 
@@ -98,3 +99,23 @@ def test_dialog_redaction(spark, base):
     assert {(r["dialog_id"], r["turn_no"]) for r in found} == set(given) and len(found) == len(given)
     assert any(r["n_masked"] for r in found)
     assert all((r["text"] == given[r["dialog_id"], r["turn_no"]]) == (r["n_masked"] == 0) for r in found)
+
+
+def test_corpus_build(spark, scratch):
+    """What the corpus must not hold, however it was prepared."""
+    base = sf_dir("sf0.01")
+    corpus.corpus_build(spark, base, scratch + "/corpus")
+    built = spark.read.parquet(scratch + "/corpus").collect()
+    ids = {r["record_id"] for r in built}
+    assert len(built) == len(ids) == len({r["text"] for r in built}) > 0
+    assert ids <= {r["record_id"] for r in records.texts(spark, base).select("record_id").collect()}
+    assert {r["split"] for r in built} <= {"train", "valid", "test"}
+    labels = ratings.label_consensus(spark, base).where("quality_label = 0 or toxic_label = 1")
+    assert not ids & {r["record_id"] for r in labels.collect()}
+
+    def runs(text):
+        ws = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(ws[i:i + 8]) for i in range(len(ws) - 7)}
+
+    items = set().union(*(runs(r["text"]) for r in read_table(spark, base, "eval_items").collect()))
+    assert not any(runs(r["text"]) & items for r in built)
