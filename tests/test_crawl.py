@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
-from weft.functions.urls import canonical_url
+from weft.functions.urls import canonical_url, resolve_link
 from weft.plans import crawl
 
 
@@ -73,3 +73,13 @@ def test_matches_sql(spark, job, sql, data):
 
 def test_policy_audit_matches_sql(spark):
     assert_same(crawl.policy_interval_audit(spark, sf_dir("sf0.1")), sf_dir("sf0.1"), crawl.POLICY_INTERVAL_AUDIT_SQL)
+
+
+def test_a_url_is_canonicalized_from_one_reading(spark):
+    # Each further copy of the column in the expression would be computed anew, for links with all their resolving.
+    assert str(canonical_url(F.col("url"))).count("url") == 1
+    assert str(canonical_url(resolve_link(F.col("href"), F.lit("http://a.b/")))).count("href") == 1
+    urls = ["HTTP://A.b:80", "https://a.b:443?x=1", "http://a.b:443/%2e", "http://a.b/x ?utm_source=y#z", "ftp://a.b/", None]
+    rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, url string").orderBy("i")
+    assert [r[0] for r in rows.select(canonical_url("url")).collect()] == [
+        "http://a.b/", "https://a.b/?x=1", "http://a.b:443/.", "http://a.b/x", None, None]
