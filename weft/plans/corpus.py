@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weft.functions.minhash import band_keys_udf, shingle_hashes
 from weft.functions.pii import redact
 from weft.functions.text import (LICENSE_PHRASES, SPACE_RUN, WORD_PATTERN, char_count, lines, ngrams,
-                                 normalize_space, strip_space, words)
+                                 normalize_space, once, strip_space, words)
 from weft.operators.graph import connected_components
 from weft.plans.records import normalized_lang, texts
 from weft.session import bounded_broadcast, cut_lineage, work_dir
@@ -219,17 +219,16 @@ FROM m
 
 def quality_signals(text_col: str = "text") -> dict[str, F.Column]:
     """Heuristic quality signals of a text column, as expressions."""
-    w = words(text_col, lower=False)
-    n = F.size(w)
     nc = char_count(text_col)
-    symbols = char_count(F.regexp_replace(text_col, r"(?U)[\p{L}\p{Nd}\s]", ""))
-    ls = F.filter(F.transform(lines(text_col), lambda x: strip_space(x)), lambda x: x != "")
-    nl = F.size(ls)
+    symbols = char_count(F.regexp_replace(text_col, r"(?U)[\p{L}\p{Nd}\s]+", ""))
+    in_words = char_count(F.regexp_replace(text_col, r"[^\p{L}\p{Nd}]+", ""))
+    n = F.regexp_count(text_col, F.lit(WORD_PATTERN))
+    full_lines = F.filter(F.transform(lines(text_col), lambda x: strip_space(x)), lambda x: x != "")
     return {
         "n_words": n.cast("int"),
-        "mean_word_len": F.when(n > 0, F.aggregate(w, F.lit(0).cast("long"), lambda acc, x: acc + F.char_length(x)) / n),
+        "mean_word_len": once(n, lambda k: F.when(k > 0, in_words / k)),
         "symbol_ratio": F.when(nc > 0, symbols / nc).otherwise(F.lit(0.0)),
-        "dup_line_frac": F.when(nl > 0, (nl - F.size(F.array_distinct(ls))) / nl).otherwise(F.lit(0.0)),
+        "dup_line_frac": once(full_lines, lambda ls: F.when(F.size(ls) > 0, (F.size(ls) - F.size(F.array_distinct(ls))) / F.size(ls)).otherwise(F.lit(0.0))),
     }
 
 
