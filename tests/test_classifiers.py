@@ -34,3 +34,12 @@ def test_language_held_out_accuracy(spark):
     assert set(r["lang_pred"] for r in out.select("lang_pred").distinct().collect()) <= set(classifiers.LANGUAGES)
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
     assert _metrics(spark, "language_classifier", base)["held_out_accuracy"] >= 0.85
+
+
+def test_features_are_made_in_one_pass_over_the_texts(spark):
+    docs = spark.createDataFrame([(1, "Abca\nbcab"), (2, "xy"), (3, "")], "record_id long, text string")
+    rows = {r["record_id"]: r for r in classifiers.with_features(docs).collect()}
+    # Training and scoring read these columns again and again, and the text no more.
+    assert set(rows[1].asDict()) == {"record_id", "_signals", "_wtf", "_trigrams"}
+    assert [len(rows[i]["_trigrams"]) for i in (1, 2, 3)] == [3, 0, 0]  # abc, bca and cab
+    assert [sum(rows[i]["_wtf"].values) for i in (1, 2, 3)] == [2, 1, 0]

@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.text import char_count
+from weft.functions.text import char_count, words
 from weft.plans.corpus import quality_signals
 from weft.plans.ratings import consensus_labels, counted_ratings
 from weft.plans.records import normalized_lang, texts
@@ -48,22 +50,30 @@ def held_out(record_id: str | Column = "record_id") -> Column:
 
 
 def _feature_stages(char_trigrams: bool = True) -> list:
-    """Feature pipeline; character trigrams help quality and language, not toxicity (word-borne)."""
-    words = [
-        RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[\p{L}\p{Nd}]+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_wtf", numFeatures=WORD_FEATURES),
-        IDF(inputCol="_wtf", outputCol="_widf", minDocFreq=2),
-    ]
+    """Feature pipeline over the columns of ``with_features``; character trigrams help quality and language, not toxicity (word-borne)."""
+    idf = IDF(inputCol="_wtf", outputCol="_widf", minDocFreq=2)
     if not char_trigrams:
-        return words + [VectorAssembler(inputCols=["_widf", "_signals"], outputCol="features")]
-    return words + [
-        RegexTokenizer(inputCol="text", outputCol="_chars", pattern=r".", gaps=False, toLowercase=True),
-        NGram(n=3, inputCol="_chars", outputCol="_tri"),
-        HashingTF(inputCol="_tri", outputCol="_ctf", numFeatures=CHAR_FEATURES, binary=True),
+        return [idf, VectorAssembler(inputCols=["_widf", "_signals"], outputCol="features")]
+    return [
+        idf,
+        HashingTF(inputCol="_trigrams", outputCol="_ctf", numFeatures=CHAR_FEATURES, binary=True),
         VectorAssembler(inputCols=["_widf", "_ctf", "_signals"], outputCol="features"),
     ]
 
 
+def _trigram_codes(texts: pd.Series) -> pd.Series:
+    def codes(text: str) -> np.ndarray:
+        c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        c = c[c != ord("\n")]
+        return np.unique((c[:-2] * np.uint32(0x9E3779B1) + c[1:-1]) * np.uint32(0x85EBCA6B) + c[2:]).view(np.int32)
+    return texts.map(codes)
+
+
+def distinct_trigrams(text: str | Column) -> Column:
+    """A number for each different run of three characters of a text, line breaks left out."""
+    return F.pandas_udf(_trigram_codes, "array<int>")(text)
+
+
 # Letter classes that tell the corpus languages apart: German, French and Cyrillic letters.
 LANGUAGE_LETTERS = {"de": "[äöüßÄÖÜ]", "fr": "[éèêëàâçîïôûùÉÈÀÇ]", "ru": r"\p{IsCyrillic}"}
 
@@ -83,6 +93,17 @@ def with_signals(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_signals", array_to_vector(F.array(*[v.cast("double") for v in vals])))
 
 
+def with_features(docs: DataFrame, char_trigrams: bool = True) -> DataFrame:
+    """What the models read, in place of ``text``: ``_signals``, hashed word counts ``_wtf`` and ``_trigrams``.
+
+    All that takes a pass over the characters is done here, so that training and scoring needn't repeat it.
+    """
+    rows = with_signals(docs).withColumn("_words", words("text"))
+    if char_trigrams:
+        rows = rows.withColumn("_trigrams", distinct_trigrams(F.lower("text")))
+    return HashingTF(inputCol="_words", outputCol="_wtf", numFeatures=WORD_FEATURES).transform(rows).drop("_words", "text")
+
+
 def _save(spark: SparkSession, model: PipelineModel, root: str, metrics: dict) -> None:
     model.write().overwrite().save(f"{root}/model")
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string") \
@@ -103,7 +124,7 @@ def train_binary(spark: SparkSession, base: str, value: str, job: str, reg: floa
     The figures are the area under the ROC curve, null if all agreed labels are equal, and the
     number of held-out records in the rarer class.
     """
-    docs, ratings = _docs(spark, base), read_table(spark, base, "quality_ratings")
+    docs, ratings = _docs(spark, base, char_trigrams), read_table(spark, base, "quality_ratings")
     labels = consensus_labels(ratings).select("record_id", F.col(f"{value}_label").cast("double").alias("label"))
     labelled = cut_lineage(docs.join(labels.dropna(), "record_id"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
@@ -121,9 +142,9 @@ def train_binary(spark: SparkSession, base: str, value: str, job: str, reg: floa
     return scored.join(kept_out, "record_id", "left").withColumn("held_out", F.coalesce("held_out", F.lit(False))), figures
 
 
-def _docs(spark: SparkSession, base: str) -> DataFrame:
-    """Live records with text, materialized once: training and scoring both read them."""
-    return cut_lineage(with_signals(texts(spark, base).select("record_id", "text", "lang_hint")))
+def _docs(spark: SparkSession, base: str, char_trigrams: bool = True) -> DataFrame:
+    """Features of live records with text, materialized once: training and scoring both read them."""
+    return cut_lineage(with_features(texts(spark, base).select("record_id", "text", "lang_hint"), char_trigrams))
 
 
 def quality_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +168,7 @@ def language_classifier(spark: SparkSession, base: str) -> DataFrame:
     the hints is written next to the model.
     """
     docs = _docs(spark, base).withColumn("lang", normalized_lang(F.col("lang_hint")))
-    lab = cut_lineage(docs.where(F.col("lang").isin(*LANGUAGES)))
+    lab = docs.where(F.col("lang").isin(*LANGUAGES))
     indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=MAX_ITER,
                             family="multinomial", probabilityCol="_prob")
