@@ -140,3 +140,23 @@ def test_corpus_split_laws(spark):
     assert {r.split for r in out} <= {"train", "valid", "test"}
     again = {r.record_id: r.split for r in corpus.corpus_split(spark, sf_dir("sf0.01")).collect()}
     assert again == {r.record_id: r.split for r in out}
+
+
+def test_each_quality_signal_is_computed_once(spark):
+    texts = spark.createDataFrame([(1, "short text"), (2, "seven letters " * 30)], "record_id long, text string")
+    passed = texts.where(corpus.rejection().isNull())
+    assert [r["record_id"] for r in passed.collect()] == [2]
+    plan = passed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"(?U)[\p{L}\p{Nd}\s]+") == 1
+
+
+def test_no_text_that_shares_a_passage_is_overlooked(spark, scratch):
+    items = [(1, "s", "one two three four five six seven eight nine ten", ""), (2, "s", "only three words", "")]
+    spark.createDataFrame(items, "item_id long, suite string, text string, answer string").write.parquet(f"{scratch}/eval_items.parquet")
+    texts = spark.createDataFrame([
+        (1, "x Two, three four five six SEVEN eight nine y"), (2, "two three four five six seven eight y nine"),
+        (3, "Only three words"), (4, "other words"), (5, "")], "record_id long, text string")
+    suspects = corpus._suspects(spark, scratch, texts)
+    assert {r["record_id"] for r in suspects.collect()} >= {1, 3} and suspects.where("record_id = 2").isEmpty()
+    hits = corpus.contamination_hits(spark, scratch, suspects).collect()
+    assert {tuple(r) for r in hits} == {tuple(r) for r in corpus.contamination_hits(spark, scratch, texts).collect()} == {(1, 1, 1), (3, 2, 1)}

@@ -74,6 +74,21 @@ def ngrams(word_array: str | Column, n: int) -> Column:
     return F.element_at(F.transform(F.array(_c(word_array)), build), 1)
 
 
+def run_hashes(word_array: str | Column, doublings: int) -> Column:
+    """A 64-bit hash of every run of ``2 ** doublings`` words, made from hashes of its halves; none in a shorter array.
+
+    Equal runs have equal hashes. That costs far less than writing out the runs as :func:`ngrams` does.
+    """
+    def longer(hashes: Column, length: int) -> Column:
+        if length == 2 ** doublings:
+            return hashes
+        n = F.greatest(F.size(hashes) - length, F.lit(0))
+        pairs = F.zip_with(F.slice(hashes, F.lit(1), n), F.slice(hashes, F.lit(length + 1), n), lambda a, b: F.xxhash64(a, b))
+        return once(pairs, lambda h: longer(h, 2 * length))
+
+    return once(F.transform(_c(word_array), lambda w: F.xxhash64(w)), lambda h: longer(h, 1))
+
+
 def char_count(text: str | Column) -> Column:
     """Number of Unicode code points."""
     return F.char_length(_c(text))

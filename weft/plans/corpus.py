@@ -8,13 +8,13 @@ equi-join on a hash key, never a comparison of all record pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.minhash import band_keys_udf, shingle_hashes
 from weft.functions.pii import redact
 from weft.functions.text import (LICENSE_PHRASES, SPACE_RUN, WORD_PATTERN, char_count, lines, ngrams,
-                                 normalize_space, once, strip_space, words)
+                                 normalize_space, once, run_hashes, strip_space, words)
 from weft.operators.graph import connected_components
 from weft.plans.records import normalized_lang, texts
 from weft.session import bounded_broadcast, cut_lineage, work_dir
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 NEAR_DUP_JACCARD = 0.8
 # Word n-gram width for evaluation-set contamination.
 CONTAMINATION_WORDS = 8
+# The same width as a power of two.
+CONTAMINATION_DOUBLINGS = 3
 # eval_items is a fixed set of a few hundred passages; its n-grams are broadcast below this many rows.
 EVAL_NGRAM_BROADCAST_ROWS = 2_000_000
 # Split shares by group hash: train below 9000 of 10000, valid below 9500, test above.
@@ -221,12 +223,11 @@ def quality_signals(text_col: str = "text") -> dict[str, F.Column]:
     """Heuristic quality signals of a text column, as expressions."""
     nc = char_count(text_col)
     symbols = char_count(F.regexp_replace(text_col, r"(?U)[\p{L}\p{Nd}\s]+", ""))
-    in_words = char_count(F.regexp_replace(text_col, r"[^\p{L}\p{Nd}]+", ""))
     n = F.regexp_count(text_col, F.lit(WORD_PATTERN))
     full_lines = F.filter(F.transform(lines(text_col), lambda x: strip_space(x)), lambda x: x != "")
     return {
         "n_words": n.cast("int"),
-        "mean_word_len": once(n, lambda k: F.when(k > 0, in_words / k)),
+        "mean_word_len": once(words(text_col, lower=False), lambda w: F.when(F.size(w) > 0, char_count(F.array_join(w, "")) / F.size(w))),
         "symbol_ratio": F.when(nc > 0, symbols / nc).otherwise(F.lit(0.0)),
         "dup_line_frac": once(full_lines, lambda ls: F.when(F.size(ls) > 0, (F.size(ls) - F.size(F.array_distinct(ls))) / F.size(ls)).otherwise(F.lit(0.0))),
     }
@@ -239,6 +240,15 @@ def reject_reason(n_words, mean_word_len, symbol_ratio, dup_line_frac) -> F.Colu
             .when(symbol_ratio > 0.1, "symbols").when(dup_line_frac > 0.3, "repetition"))
 
 
+def rejection(text_col: str = "text") -> F.Column:
+    """The first quality rule that a text fails, or null, with each signal computed once.
+
+    A condition on the columns of :func:`quality_signals` would repeat a signal in each rule that reads it.
+    """
+    signals = quality_signals(text_col)
+    return once(F.struct(*[c.alias(k) for k, c in signals.items()]), lambda s: reject_reason(*[s[k] for k in signals]))
+
+
 def score_quality(t: DataFrame) -> DataFrame:
     s = t.select("record_id", *[c.alias(k) for k, c in quality_signals().items()])
     return s.withColumn("reject_reason", reject_reason(F.col("n_words"), F.col("mean_word_len"),
@@ -269,6 +279,23 @@ def _item_ngrams(spark: SparkSession, base: str) -> DataFrame:
     return bounded_broadcast(g, EVAL_NGRAM_BROADCAST_ROWS)
 
 
+def _suspects(spark: SparkSession, base: str, t: DataFrame) -> DataFrame:
+    """Rows of ``t`` that may share an n-gram with an evaluation item: all that do, and few others.
+
+    A text shares one only if a hash of it occurs in both, or if it is itself shorter than an n-gram.
+    """
+    def hashes(text: Column) -> Column:
+        return once(words(text), lambda w: F.when(F.size(w) < CONTAMINATION_WORDS, F.array(F.lit(None).cast("long")))
+                    .otherwise(run_hashes(w, CONTAMINATION_DOUBLINGS)))
+
+    items = read_table(spark, base, "eval_items").select(F.explode(hashes(F.col("text"))).alias("h")).distinct()
+    # Null stands for short texts, which are always looked at.
+    known = bounded_broadcast(items.unionByName(spark.range(1).select(F.lit(None).cast("long").alias("h"))), EVAL_NGRAM_BROADCAST_ROWS)
+    met = t.select("record_id", F.explode(hashes(F.col("text"))).alias("h"))
+    found = met.join(known, met["h"].eqNullSafe(known["h"]), "left_semi").select("record_id").distinct()
+    return t.join(found, "record_id", "left_semi")
+
+
 def contamination_hits(spark: SparkSession, base: str, t: DataFrame) -> DataFrame:
     """(record_id, item_id, n_shared) for records sharing word 8-grams with evaluation items."""
     rec = (t.select("record_id", words("text").alias("w"))
@@ -344,16 +371,15 @@ def corpus_build(spark: SparkSession, base: str, out: str | None = None) -> Data
     t = cut_lineage(texts(spark, base).select("record_id", "source", "lang_hint", "text"))
     labels = duplicate_cluster_labels(t.select("record_id", "text"))
     reps = t.join(labels.where(F.col("record_id") != F.col("cluster_id")), "record_id", "left_anti")
-    stripped = strip_boilerplate(reps.select("record_id", "text")).join(
-        reps.select("record_id", "source", "lang_hint"), "record_id")
-    scored = score_quality(stripped).select("record_id", "reject_reason")
-    kept = stripped.join(scored.where(F.col("reject_reason").isNull()), "record_id", "left_semi")
     bad = consensus_labels(read_table(spark, base, "quality_ratings")).where(
         (F.col("quality_label") == 0) | (F.col("toxic_label") == 1)).select("record_id")
-    kept = kept.join(bad, "record_id", "left_anti")
-    redacted = redact_texts(kept.select("record_id", "text")).select("record_id", "text")
-    clean = redacted.join(contamination_hits(spark, base, redacted).select("record_id"), "record_id", "left_anti")
-    final = (clean.join(kept.select("record_id", "source", "lang_hint"), "record_id")
+    # Each text is put together, judged and masked once: what is stored here is read by all later steps.
+    stripped = cut_lineage(strip_boilerplate(reps.select("record_id", "text")).select("record_id", "text"))
+    kept = stripped.where(rejection().isNull()).join(bad, "record_id", "left_anti")
+    redacted = cut_lineage(redact_texts(kept).select("record_id", "text"))
+    leaked = contamination_hits(spark, base, _suspects(spark, base, redacted)).select("record_id")
+    clean = redacted.join(leaked, "record_id", "left_anti")
+    final = (clean.join(t.select("record_id", "source", "lang_hint"), "record_id")
              .join(labels, "record_id", "left")
              .select("record_id", "source", normalized_lang(F.col("lang_hint")).alias("lang"), "text",
                      split_of(F.coalesce("cluster_id", "record_id")).alias("split")))
