@@ -3,8 +3,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from weft.operators.graph import pagerank
 from weft.plans import crawl, hosts
 
 
@@ -63,3 +65,17 @@ def test_host_pagerank_solves_its_equations(spark):
     exact = np.linalg.solve(np.eye(len(place)) - 0.85 * flow / flow.sum(axis=0), np.full(len(place), 0.15 / len(place)))
     found = {r["host"]: r["rank"] for r in crawl.host_pagerank(spark, sf_dir("sf0.001")).collect()}
     assert set(found) == set(place) and all(abs(found[h] - exact[i]) < 1e-8 for h, i in place.items())
+
+
+def test_pagerank_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def weight(n):
+        made.add(1)
+        return n
+
+    rows = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("b", "c", 2)], "src string, dst string, n long")
+    ranks = pagerank(rows.select("src", "dst", weight("n").alias("weight")))
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-6
+    assert made.value == 3

@@ -50,7 +50,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     Returns ``node, rank``.
     """
     spark = edges.sparkSession
-    e = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w"))
+    # Stored before it is joined with its own sums, as making the edges may be most of the work.
+    e = cut_lineage(edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("wsum"))
     e = cut_lineage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("share")))
     nodes = cut_lineage(e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
