@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
+from weft.functions.pii import redact
 from weft.plans import pages, search
 from weft.plans.crawl import html_text
 from weft.sources.tables import schema_of
@@ -77,3 +78,10 @@ def test_corpus_text_of_a_page(spark):
 
 def test_question_retrieval(spark):
     assert_same(search.question_retrieval(spark, sf_dir("sf0.01")), sf_dir("sf0.01"), search.QUESTION_RETRIEVAL_SQL)
+
+
+def test_masking_reads_a_long_run_of_letters_once(spark):
+    # Made-up text. Read again from each of its letters, the run would take hours.
+    run = "a" * 3_000_000
+    rows = spark.createDataFrame([(run + " x@example.org_y@example.org",)], "text string")
+    assert rows.select(redact("text")[0]).first()[0] == run + " <EMAIL><EMAIL>"

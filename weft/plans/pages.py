@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weft.functions.pii import redact
 from weft.functions.text import words
 from weft.functions.urls import url_host
-from weft.plans.corpus import quality_signals, reject_reason
+from weft.plans.corpus import rejection
 from weft.plans.crawl import (applicable_rules, html_text, link_graph_build, page_rows, parse_headers, policies,
                               redirect_resolution, valid_fetches)
 from weft.plans.records import texts
@@ -93,8 +93,7 @@ def page_corpus_feed(spark: SparkSession, base: str, out: str | None = None) ->
     first = kept.select("copy_key", "k.record_id", "k.url")
     unique = both.join(first, [both["copy_key"] == first["copy_key"], both["url"] == first["url"],
                                both["record_id"].eqNullSafe(first["record_id"])], "left_semi")
-    signals = quality_signals("text")
-    judged = unique.withColumns(signals).where(reject_reason(*[F.col(s) for s in signals]).isNull())
+    judged = unique.where(rejection().isNull())
     source_id = F.coalesce(F.col("record_id").cast("string"), "url")
     judged.select("origin", source_id.alias("source_id"), redact(F.col("text"))[0].alias("text")) \
         .write.mode("overwrite").parquet(out)
