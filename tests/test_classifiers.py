@@ -43,3 +43,16 @@ def test_features_are_made_in_one_pass_over_the_texts(spark):
     assert set(rows[1].asDict()) == {"record_id", "_signals", "_wtf", "_trigrams"}
     assert [len(rows[i]["_trigrams"]) for i in (1, 2, 3)] == [3, 0, 0]  # abc, bca and cab
     assert [sum(rows[i]["_wtf"].values) for i in (1, 2, 3)] == [2, 1, 0]
+
+
+def test_regression_is_fitted_without_names_of_features(spark):
+    class Regression:
+        def fit(self, rows):
+            self.rows = rows
+            return self
+
+    docs = spark.createDataFrame([(1, "ab ab", 0.0), (2, "ab cd", 1.0)], "record_id long, text string, label double")
+    model = classifiers._fit(classifiers._feature_stages(), Regression(), classifiers.with_features(docs))
+    # Each name would travel with every step of the training.
+    assert model.stages[-1].rows.schema["features"].metadata == {}
+    assert model.stages[-1].rows.count() == 2

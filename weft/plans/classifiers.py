@@ -75,7 +75,7 @@ def distinct_trigrams(text: str | Column) -> Column:
 
 
 # Letter classes that tell the corpus languages apart: German, French and Cyrillic letters.
-LANGUAGE_LETTERS = {"de": "[äöüßÄÖÜ]", "fr": "[éèêëàâçîïôûùÉÈÀÇ]", "ru": r"\p{IsCyrillic}"}
+LANGUAGE_LETTERS = {"de": "[äöüßÄÖÜ]", "fr": "[éèêëàâçîïôûùÉÈÀÇ]", "ru": r"(?![\x00-\x7F])\p{IsCyrillic}"}
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
@@ -104,6 +104,17 @@ def with_features(docs: DataFrame, char_trigrams: bool = True) -> DataFrame:
     return HashingTF(inputCol="_words", outputCol="_wtf", numFeatures=WORD_FEATURES).transform(rows).drop("_words", "text")
 
 
+def _fit(stages: list, regression: LogisticRegression, rows: DataFrame) -> PipelineModel:
+    """Feature stages and a regression fitted to ``rows``.
+
+    The features are stored in between, without the names that the assembler gives to each of them. Otherwise Spark
+    would send the fitted stages and tens of thousands of names with every step of the regression.
+    """
+    features = Pipeline(stages=stages).fit(rows)
+    ready = cut_lineage(features.transform(rows).select("label", "features").withMetadata("features", {}))
+    return PipelineModel(stages=features.stages + [regression.fit(ready)])
+
+
 def _save(spark: SparkSession, model: PipelineModel, root: str, metrics: dict) -> None:
     model.write().overwrite().save(f"{root}/model")
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string") \
@@ -129,7 +140,7 @@ def train_binary(spark: SparkSession, base: str, value: str, job: str, reg: floa
     labelled = cut_lineage(docs.join(labels.dropna(), "record_id"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=MAX_ITER, probabilityCol="_prob")
-    model = Pipeline(stages=_feature_stages(char_trigrams) + [lr]).fit(labelled.where(~held_out()))
+    model = _fit(_feature_stages(char_trigrams), lr, labelled.where(~held_out()))
     test = cut_lineage(model.transform(labelled.where(held_out()).join(agreed_labels(ratings, value), "record_id", "left_semi"))
                        .select("label", "rawPrediction"))
     rarer = min(test.where(F.col("label") == x).count() for x in (0, 1))
@@ -172,7 +183,7 @@ def language_classifier(spark: SparkSession, base: str) -> DataFrame:
     indexer = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=MAX_ITER,
                             family="multinomial", probabilityCol="_prob")
-    model = Pipeline(stages=[indexer] + _feature_stages() + [lr]).fit(lab.where(~held_out()))
+    model = _fit([indexer] + _feature_stages(), lr, lab.where(~held_out()))
     classes = model.stages[0].labels
     test = model.transform(lab.where(held_out()))
     acc = test.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
